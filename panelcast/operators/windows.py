@@ -83,41 +83,72 @@ def wma_column(col="y", weights=(0.2, 0.3, 0.5), keys=SERIES_KEYS, order=("ds",)
     return total
 
 
-def ema_horizon(span: float, tolerance: float = 1e-17) -> int:
-    """Rows after which a weight ``b^age`` falls below ``tolerance`` relative to the newest one."""
-    b = 1.0 - 2.0 / (span + 1.0)
-    if b <= 0.0:
-        return 1
-    return int(math.ceil(math.log(tolerance) / math.log(b))) + 1
+EMA_CARRY_BLOCKS = 3
+
+
+def ema_block_rows(b: float, precision: float = 1e-18) -> int:
+    """Block length so that weights beyond the carried blocks fall below ``precision``.
+
+    Rows outside the carry are at least ``3 * L + 1`` rows back. Inside a
+    block the scale factor ``b^-offset`` stays below ``1/precision^(1/3)``.
+    """
+    rows = math.log(precision) / math.log(b)
+    return max(16, int(math.ceil(rows / EMA_CARRY_BLOCKS)))
 
 
 def with_ema(df: DataFrame, col="y", span: float = 7.0, out="ema", keys=SERIES_KEYS, order=("ds",)) -> DataFrame:
     """Add the adjusted exponential moving average ``sum(b^a * y) / sum(b^a)`` of ``col`` as ``out``.
 
     ``b = 1 - 2/(span+1)`` and ``a`` counts rows back over earlier non-null
-    rows, so null rows still age older values. Between two values the ratio
-    does not change, so a null row carries the average of the last row with
-    a value. On a row with a value the newest weight is 1 and a weight
-    ``b^a`` beyond :func:`ema_horizon` rows is below double precision, so a
-    bounded frame of that many rows is exact; the frame is evaluated by a
-    higher-order function in the JVM. Null before the first value.
+    rows, so null rows still age older values and a null row carries the
+    average of the last row with a value. Null before the first value.
+
+    The weighted sums are computed in blocks of ``L`` rows
+    (:func:`ema_block_rows`): a running sum of ``b^-offset * y`` inside each
+    block, plus a carry built from the totals of the previous
+    ``EMA_CARRY_BLOCKS`` blocks. On a row with a value its own weight is 1
+    and everything older than the carry weighs below double precision, so
+    the result is exact while every step stays a JVM window or aggregate on
+    the series partitioning, linear in the series length. A span of 1 or
+    less weights only the newest value, which is a forward fill.
     """
     b = 1.0 - 2.0 / (span + 1.0)
-    framed = series_window(keys, order).rowsBetween(-(ema_horizon(span) - 1), Window.currentRow)
-    point = F.when(F.col(col).isNotNull(), F.struct(F.col("_pos").alias("p"), F.col(col).alias("v")))
-    staged = (df.withColumn("_pos", F.row_number().over(series_window(keys, order)))
-              .withColumn("_pts", F.collect_list(point).over(framed)))
-    weighted = F.aggregate(
-        "_pts", F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("w")),
-        lambda acc, x: F.struct(
-            (acc["s"] + F.pow(F.lit(b), F.col("_pos") - x["p"]) * x["v"]).alias("s"),
-            (acc["w"] + F.pow(F.lit(b), F.col("_pos") - x["p"])).alias("w")),
-        lambda acc: acc["s"] / acc["w"],
+    if b <= 0.0:
+        return df.withColumn(out, F.last(col, ignorenulls=True).over(_running(keys, order)))
+    L = ema_block_rows(b)
+    keys = list(keys)
+    has = F.col(col).isNotNull()
+    staged = (
+        df.withColumn("_pos", F.row_number().over(series_window(keys, order)) - 1)
+        .withColumn("_blk", F.floor(F.col("_pos") / L).cast("long"))
+        .withColumn("_off", (F.col("_pos") % L).cast("int"))
     )
-    at_values = F.when(F.col(col).isNotNull(), weighted)
-    staged = staged.withColumn("_ema_at", at_values).drop("_pts")
-    filled = F.last("_ema_at", ignorenulls=True).over(_running(keys, order))
-    return staged.withColumn(out, filled).drop("_ema_at", "_pos")
+    inv = F.pow(F.lit(b), -F.col("_off"))
+    staged = staged.withColumn("_a", F.when(has, inv * F.col(col)).otherwise(0.0)).withColumn(
+        "_c", F.when(has, inv).otherwise(0.0))
+    in_block = Window.partitionBy(*keys, "_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    staged = staged.withColumn("_p", F.sum("_a").over(in_block)).withColumn("_q", F.sum("_c").over(in_block))
+    tail = b ** (L - 1)
+    totals = staged.groupBy(*keys, "_blk").agg((F.sum("_a") * tail).alias("_t"), (F.sum("_c") * tail).alias("_u"))
+    by_block = Window.partitionBy(*keys).orderBy("_blk")
+
+    def carry(c):
+        terms = [F.coalesce(F.lag(c, j).over(by_block), F.lit(0.0)) * (b ** ((j - 1) * L))
+                 for j in range(1, EMA_CARRY_BLOCKS + 1)]
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return total
+
+    carried = totals.select(*keys, "_blk", carry("_t").alias("_ct"), carry("_u").alias("_cu"))
+    joined = staged.join(carried, [*keys, "_blk"])
+    scale = F.pow(F.lit(b), F.col("_off"))
+    num = scale * F.col("_p") + scale * b * F.col("_ct")
+    den = scale * F.col("_q") + scale * b * F.col("_cu")
+    joined = joined.withColumn("_ema_at", F.when(has, num / den))
+    filled = F.last("_ema_at", ignorenulls=True).over(_running(keys, ["_pos"]))
+    return joined.withColumn(out, filled).drop("_pos", "_blk", "_off", "_a", "_c", "_p", "_q", "_ct", "_cu",
+                                               "_ema_at")
 
 
 def with_calendar(df: DataFrame, ds="ds", names=CALENDAR_COLUMNS) -> DataFrame:

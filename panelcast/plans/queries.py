@@ -363,3 +363,37 @@ def store_sales_forecast(spark, data_dir):
 def moving_average_backtest(spark, data_dir):
     """SMA and EMA scored on each series' last 30 rows and ranked by RMSE."""
     return ma.moving_average_backtest(load_daily_panel(spark, data_dir), 30, 7, 7.0)
+
+
+# ARIMA and the unit-root test -------------------------------------------------
+
+def _arima_models(spark, data_dir, p=5, d=1):
+    from panelcast.models import arima
+    return arima.fit_arima(arima.clean_for_arima(load_daily_panel(spark, data_dir)), p, d)
+
+
+def arima_fit(spark, data_dir):
+    """ARIMA(5,1,0) by exact maximum likelihood for every cleaned series; written as a model table."""
+    from panelcast.sources.uploads import write_table
+    models = write_table(_arima_models(spark, data_dir), f"{run_dir(spark, 'arima_fit')}/models")
+    return models.where(F.col("status") == "ok").select(
+        *SERIES_KEYS, "ar", "sigma2", "loglik", "aic", "bic", "n_obs", "last_ds")
+
+
+def arima_summary(spark, data_dir):
+    """Coefficients with standard errors and fit statistics of every series' ARIMA(5,1,0)."""
+    from panelcast.models import arima
+    return arima.arima_summary(_arima_models(spark, data_dir))
+
+
+def forecast_run(spark, data_dir):
+    """Clean, fit ARIMA(5,1,0) per series, forecast 7 days with 95 percent bounds; write features,
+    forecasts and a summary, and return the forecasts."""
+    from panelcast.plans.jobs import run_forecast_job
+    return run_forecast_job(load_daily_panel(spark, data_dir), run_dir(spark, "forecast_run"))
+
+
+def adf_test(spark, data_dir):
+    """Augmented Dickey-Fuller test of every series: statistic, p-value and verdict at 5 percent."""
+    from panelcast.models.adf import adf_test as test
+    return test(load_daily_panel(spark, data_dir))
