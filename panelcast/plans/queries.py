@@ -397,3 +397,26 @@ def adf_test(spark, data_dir):
     """Augmented Dickey-Fuller test of every series: statistic, p-value and verdict at 5 percent."""
     from panelcast.models.adf import adf_test as test
     return test(load_daily_panel(spark, data_dir))
+
+
+# Trend plus seasonality ---------------------------------------------------------
+
+def additive_fit(spark, data_dir):
+    """Fit trend plus yearly and weekly seasonality to every series; written as a model table."""
+    from panelcast.models.additive import fit_additive
+    from panelcast.sources.uploads import write_table
+    return write_table(fit_additive(load_daily_panel(spark, data_dir)), f"{run_dir(spark, 'additive_fit')}/models")
+
+
+def additive_forecast(spark, data_dir):
+    """30-day forecasts of every series from its trend-plus-seasonality model, with 80 percent bounds."""
+    from panelcast.models.additive import forecast_additive
+    return forecast_additive(additive_fit(spark, data_dir), 30, 0.8).select(
+        *SERIES_KEYS, "step", "ds", "yhat", "yhat_lower", "yhat_upper")
+
+
+def additive_components(spark, data_dir):
+    """The trend, weekly and yearly parts of each 30-day forecast; they sum to yhat."""
+    from panelcast.models.additive import forecast_additive
+    return forecast_additive(additive_fit(spark, data_dir), 30, 0.8).select(
+        *SERIES_KEYS, "step", "ds", "trend", "weekly", "yearly", "daily", "yhat")
