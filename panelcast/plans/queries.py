@@ -420,3 +420,75 @@ def additive_components(spark, data_dir):
     from panelcast.models.additive import forecast_additive
     return forecast_additive(additive_fit(spark, data_dir), 30, 0.8).select(
         *SERIES_KEYS, "step", "ds", "trend", "weekly", "yearly", "daily", "yhat")
+
+
+# Daily table, champions, exports and model tables ------------------------------
+
+def merge_daily_sales(spark, data_dir):
+    """Upsert accepted upload rows into the daily sales table, later uploads winning; returns the table.
+
+    The files are merged in two batches, the earlier half by upload time and
+    then the rest, to exercise the incremental path; the result equals one
+    merge of everything.
+    """
+    from panelcast.store.daily_sales import merge_uploads
+    uploads, files = _uploads(spark, data_dir)
+    root = f"{run_dir(spark, 'merge_daily_sales')}/daily"
+    cut = files.agg(F.percentile_approx("uploaded_at", 0.5).alias("cut"))
+    early = files.join(cut, F.col("uploaded_at") <= F.col("cut"), "left_semi")
+    merge_uploads(root, uploads.join(early.select("file_name"), "file_name", "left_semi"), files)
+    late = files.join(cut, F.col("uploaded_at") > F.col("cut"), "left_semi")
+    return merge_uploads(root, uploads.join(late.select("file_name"), "file_name", "left_semi"), files)
+
+
+def champion_registry(spark, data_dir):
+    """One champion model per series (lowest rounded RMSE on stored forecasts), written as a table."""
+    from panelcast.store.champions import record_champions
+    return record_champions(evaluate.champions(_pairs(spark, data_dir)),
+                            f"{run_dir(spark, 'champion_registry')}/champions")
+
+
+def export_forecast_csv(spark, data_dir):
+    """Write the latest stored forecasts as CSV, one folder per model, and read them back."""
+    from panelcast.functions.dates import iso_text
+    from panelcast.sources.csv_io import read_csv, write_csv
+    latest = load_latest_forecasts(spark, data_dir).select(
+        "model", *SERIES_KEYS, iso_text("ds").alias("date"), "forecast", "lower_ci", "upper_ci")
+    path = f"{run_dir(spark, 'export_forecast_csv')}/forecasts"
+    write_csv(latest, path, partition_by=("model",))
+    back = read_csv(spark, path, "store_id BIGINT, product_id BIGINT, date STRING, forecast DOUBLE, "
+                                 "lower_ci DOUBLE, upper_ci DOUBLE, model STRING")
+    return back.select("model", *SERIES_KEYS, "date", "forecast", "lower_ci", "upper_ci")
+
+
+def model_store(spark, data_dir):
+    """Save every series' ARIMA model with metadata, refuse a second save without overwrite,
+    replace it with overwrite, and return the loaded model table."""
+    import datetime as dt
+    from panelcast.store.models import ModelExistsError, load_models, save_models
+    root = f"{run_dir(spark, 'model_store')}/models"
+    models = _arima_models(spark, data_dir)
+    when = dt.datetime(2025, 1, 1)
+    save_models(models, root, "arima", "arima", when, config={"order": "(5,1,0)"}, overwrite=False)
+    try:
+        save_models(models, root, "arima", "arima", when, overwrite=False)
+        raise AssertionError("a second save without overwrite must be refused")
+    except ModelExistsError:
+        pass
+    save_models(spark.read.parquet(f"{root}/arima/models"), f"{root}_copy", "arima", "arima", when,
+                config={"order": "(5,1,0)"}, overwrite=True)
+    return load_models(spark, f"{root}_copy", "arima")
+
+
+def model_catalog(spark, data_dir):
+    """Save moving-average and ARIMA model tables, then list them with path, size and metadata."""
+    import datetime as dt
+    from panelcast.store.models import model_catalog as catalog
+    from panelcast.store.models import save_models
+    root = f"{run_dir(spark, 'model_catalog')}/models"
+    panel = load_daily_panel(spark, data_dir)
+    when = dt.datetime(2025, 1, 1)
+    save_models(ma.sma_level(panel, 7), root, "sma_7", "sma", when, config={"window": 7})
+    save_models(ma.ema_level(panel, 7.0), root, "ema_7", "ema", when, config={"span": 7})
+    save_models(_arima_models(spark, data_dir), root, "arima", "arima", when, config={"order": "(5,1,0)"})
+    return catalog(spark, root)

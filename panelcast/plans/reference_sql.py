@@ -93,6 +93,17 @@ QUARANTINE_SALES_ROWS_SQL = _CLASSIFIED + """
 SELECT file_name, line_no, reason, sale_date AS raw_date, sales_amount, store_id, product_id
 FROM classified WHERE reason IS NOT NULL"""
 
+MERGE_DAILY_SALES_SQL = _CLASSIFIED + """,
+acc AS (SELECT c.store_id, c.product_id, c.ds, CASE WHEN isnan(c.sales_amount) THEN NULL ELSE c.sales_amount END AS y,
+               c.file_name, c.line_no, f.uploaded_at
+        FROM classified c JOIN upload_files f USING (file_name) WHERE c.reason IS NULL)
+SELECT store_id, product_id, ds, y, file_name, line_no, uploaded_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY store_id, product_id, ds
+                               ORDER BY uploaded_at DESC, file_name DESC, line_no DESC) AS k FROM acc) WHERE k = 1"""
+
+EXPORT_FORECAST_CSV_SQL = "WITH " + LATEST_CTE + """
+SELECT model, store_id, product_id, strftime(ds, '%Y-%m-%d') AS date, forecast, lower_ci, upper_ci FROM latest"""
+
 DROP_REPEATED_ROWS_SQL = "SELECT DISTINCT * FROM sales_upload"
 
 DROP_INCOMPLETE_ROWS_SQL = """
@@ -467,6 +478,8 @@ REFERENCE_SQL = {
     "ingest_sales_uploads": INGEST_SALES_UPLOADS_SQL,
     "quarantine_sales_rows": QUARANTINE_SALES_ROWS_SQL,
     "drop_repeated_rows": DROP_REPEATED_ROWS_SQL,
+    "merge_daily_sales": MERGE_DAILY_SALES_SQL,
+    "export_forecast_csv": EXPORT_FORECAST_CSV_SQL,
     "drop_incomplete_rows": DROP_INCOMPLETE_ROWS_SQL,
     "clean_upload_table": CLEAN_UPLOAD_TABLE_SQL,
     "list_stores": LIST_STORES_SQL,
