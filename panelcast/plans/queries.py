@@ -492,3 +492,58 @@ def model_catalog(spark, data_dir):
     save_models(ma.ema_level(panel, 7.0), root, "ema_7", "ema", when, config={"span": 7})
     save_models(_arima_models(spark, data_dir), root, "arima", "arima", when, config={"order": "(5,1,0)"})
     return catalog(spark, root)
+
+
+# Boosted trees ------------------------------------------------------------------
+
+def _gbt_split(spark, data_dir):
+    feats = windows.ml_feature_set(load_daily_panel(spark, data_dir)).select(*PANEL, *windows.ml_feature_names())
+    return splits.split_by_ratio(feats, 0.8)
+
+
+def _gbt_model(spark, data_dir):
+    from panelcast.models import gbt
+    split = _gbt_split(spark, data_dir)
+    model = gbt.train(split.where(F.col("split") == "train"), windows.ml_feature_names())
+    return model, split
+
+
+def gbt_train(spark, data_dir):
+    """Pooled boosted trees on the model feature table with a chronological 80/20 split per series.
+
+    Writes the validation rows with their predictions and returns one row:
+    training and validation row counts and the validation MAE, RMSE and R-squared.
+    """
+    from panelcast.models import gbt
+    from panelcast.sources.uploads import write_table
+    model, split = _gbt_model(spark, data_dir)
+    valid = write_table(gbt.predict(model, split.where(F.col("split") == "test")).select(*PANEL, "y_pred"),
+                        f"{run_dir(spark, 'gbt_train')}/validation")
+    pairs = valid.select(F.lit("gbt").alias("model"), F.col("y").alias("y_true"), "y_pred")
+    n_train = split.where(F.col("split") == "train").groupBy().count().withColumnRenamed("count", "n_train")
+    m = evaluate.metrics_by_group(pairs, ("model",)).select(
+        "model", F.col("n_pairs").alias("n_valid"), "mae", "rmse", "r2")
+    return m.join(n_train, how="inner").select("model", "n_train", "n_valid", "mae", "rmse", "r2")
+
+
+def gbt_predict(spark, data_dir):
+    """Score every feature row with the boosted-tree model trained on the first 80 percent."""
+    from panelcast.models import gbt
+    model, split = _gbt_model(spark, data_dir)
+    return gbt.predict(model, split).select(*PANEL, "split", "y_pred")
+
+
+def gbt_importance(spark, data_dir):
+    """Feature importances of the boosted-tree sales model, ranked."""
+    from panelcast.models import gbt
+    model, _ = _gbt_model(spark, data_dir)
+    return gbt.importances(spark, model, windows.ml_feature_names())
+
+
+def gbt_forecast(spark, data_dir):
+    """30-day recursive forecasts of every series by a leak-free boosted-tree model."""
+    from panelcast.models import gbt
+    panel = load_daily_panel(spark, data_dir)
+    feats = gbt.forecast_features(panel).na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
+    model = gbt.train(feats, gbt.FORECAST_FEATURES)
+    return gbt.recursive_forecast(model, panel, 30)
