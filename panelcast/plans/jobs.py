@@ -37,3 +37,118 @@ def run_forecast_job(panel: DataFrame, out_dir: str, p: int = 5, d: int = 1, hor
         F.col("peak").alias("forecast_peak"))
     hist.join(fsum, list(SERIES_KEYS), "left").write.mode("overwrite").parquet(f"{out_dir}/summary")
     return forecasts
+
+
+def _row_positions(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    from pyspark.sql import Window
+    return df.withColumn("step", F.row_number().over(Window.partitionBy(*keys).orderBy("ds")))
+
+
+def holdout_forecasts(panel: DataFrame, test_rows: int = 30, models=("arima", "gbt", "additive"),
+                      gbt_params: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """Forecasts of each model for each series' last ``test_rows`` rows, and those test rows.
+
+    Series are filled forward then backward first. ARIMA is fitted on row
+    order, so its k-th step is paired with the k-th test row; the additive
+    model is evaluated on the test rows' own dates; the trees forecast
+    recursively by calendar day and pair by date. A model that fails on a
+    series simply has no forecast there.
+    """
+    from panelcast.models import additive, gbt
+    from panelcast.operators.splits import split_last_n
+    from panelcast.session import cut_lineage
+    clean = arima.clean_for_arima(panel)
+    split = cut_lineage(split_last_n(clean, test_rows))
+    train = split.where(F.col("split") == "train").select(*SERIES_KEYS, "ds", "y")
+    test = _row_positions(split.where(F.col("split") == "test").select(*SERIES_KEYS, "ds", "y"))
+    parts = []
+    if "arima" in models:
+        fc = arima.forecast_arima(arima.fit_arima(train), test_rows)
+        parts.append(test.join(fc.select(*SERIES_KEYS, "step", "yhat"), [*SERIES_KEYS, "step"])
+                     .select(F.lit("arima").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred")))
+    if "additive" in models:
+        comp = additive.components(additive.fit_additive(train), test.select(*SERIES_KEYS, "ds"))
+        parts.append(comp.select(F.lit("additive").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred")))
+    if "gbt" in models:
+        feats = gbt.forecast_features(train).na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
+        model = gbt.train(feats, gbt.FORECAST_FEATURES, **(gbt_params or {}))
+        fc = gbt.recursive_forecast(model, train, test_rows)
+        parts.append(fc.select(F.lit("gbt").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred")))
+    out = parts[0]
+    for p_ in parts[1:]:
+        out = out.unionByName(p_)
+    return out, test.select(*SERIES_KEYS, "ds", "y")
+
+
+def holdout_comparison(panel: DataFrame, test_rows: int = 30, models=("arima", "gbt", "additive"),
+                       gbt_params: dict | None = None) -> DataFrame:
+    """Score the models on each series' last ``test_rows`` rows and rank them by RMSE (1 is best)."""
+    from panelcast.operators import evaluate
+    fc, test = holdout_forecasts(panel, test_rows, models, gbt_params)
+    pairs = evaluate.align_actuals(fc.withColumnRenamed("y_pred", "forecast"), test)
+    ranked = evaluate.ranked_metrics(pairs)
+    return ranked.select("model", *SERIES_KEYS, "rank", "n_pairs", "mae", "rmse", "mape", "r2",
+                         (F.col("rank") == 1).alias("is_best"))
+
+
+def ratio_comparison(panel: DataFrame, train_ratio: float = 0.8, gbt_params: dict | None = None) -> DataFrame:
+    """Boosted trees against the additive model on a chronological split: MAE, RMSE and R-squared, unranked.
+
+    The trees score each test row from its actual earlier values (one step
+    ahead); the additive model forecasts the test dates from training data.
+    """
+    from panelcast.models import additive, gbt
+    from panelcast.operators import evaluate
+    from panelcast.operators.splits import split_by_ratio
+    from panelcast.session import cut_lineage
+    clean = arima.clean_for_arima(panel)
+    feats = cut_lineage(split_by_ratio(gbt.forecast_features(clean), train_ratio))
+    complete = feats.na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
+    model = gbt.train(complete.where(F.col("split") == "train"), gbt.FORECAST_FEATURES, **(gbt_params or {}))
+    test = complete.where(F.col("split") == "test")
+    tree = gbt.predict(model, test).select(F.lit("gbt").alias("model"), *SERIES_KEYS, "ds", F.col("y_pred"))
+    train_rows = feats.where(F.col("split") == "train").select(*SERIES_KEYS, "ds", "y")
+    test_rows = feats.where(F.col("split") == "test").select(*SERIES_KEYS, "ds", "y")
+    add = additive.components(additive.fit_additive(train_rows), test_rows.select(*SERIES_KEYS, "ds")).select(
+        F.lit("additive").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred"))
+    pairs = evaluate.align_actuals(tree.unionByName(add).withColumnRenamed("y_pred", "forecast"), test_rows)
+    return evaluate.metrics_by_group(pairs).select("model", *SERIES_KEYS, "n_pairs", "mae", "rmse", "r2")
+
+
+def train_and_register(panel: DataFrame, store_root: str, saved_at, model: str = "arima", test_rows: int = 30,
+                       order=(5, 1)) -> DataFrame:
+    """Build the model feature table (warm-up rows dropped), hold out the last ``test_rows`` rows, fit
+    ``model`` ('arima' or 'additive') per series, score it, and save it with horizon and sample counts.
+
+    Returns one registry row per series: status, training and test rows,
+    horizon and the rounded test metrics. The model table saved under
+    ``store_root/model`` carries the same columns next to the coefficients.
+    """
+    from panelcast.models import additive
+    from panelcast.operators import evaluate, windows
+    from panelcast.operators.splits import split_last_n
+    from panelcast.store.models import save_models
+    feats = windows.ml_feature_set(panel).select(*SERIES_KEYS, "ds", "y")
+    split = split_last_n(feats, test_rows)
+    train = split.where(F.col("split") == "train").select(*SERIES_KEYS, "ds", "y")
+    test = _row_positions(split.where(F.col("split") == "test").select(*SERIES_KEYS, "ds", "y"))
+    if model == "arima":
+        fitted = arima.fit_arima(train, *order)
+        fc = arima.forecast_arima(fitted, test_rows)
+        pred = test.join(fc.select(*SERIES_KEYS, "step", "yhat"), [*SERIES_KEYS, "step"])
+    elif model == "additive":
+        fitted = additive.fit_additive(train)
+        pred = additive.components(fitted, test.select(*SERIES_KEYS, "ds"))
+    else:
+        raise ValueError(f"unknown model {model!r}; expected 'arima' or 'additive'")
+    pairs = pred.select(F.lit(model).alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("forecast"))
+    metrics = evaluate.forecast_metrics(evaluate.align_actuals(pairs, test)).drop("model")
+    counts = split.groupBy(*SERIES_KEYS).agg(
+        F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    registry = (fitted.select(*SERIES_KEYS, "status").join(counts, list(SERIES_KEYS))
+                .join(metrics, list(SERIES_KEYS), "left")
+                .withColumn("model", F.lit(model)).withColumn("horizon", F.lit(test_rows)))
+    save_models(fitted.join(registry.drop("status"), list(SERIES_KEYS), "left"), store_root, model, model,
+                saved_at, config={"test_rows": test_rows, "order": str(order)})
+    return registry.select("model", *SERIES_KEYS, "status", "n_train", "n_test", "horizon", "n_pairs", "mae",
+                           "rmse", "mape", "mape_value", "r2")

@@ -547,3 +547,25 @@ def gbt_forecast(spark, data_dir):
     feats = gbt.forecast_features(panel).na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
     model = gbt.train(feats, gbt.FORECAST_FEATURES)
     return gbt.recursive_forecast(model, panel, 30)
+
+
+# Model comparisons -----------------------------------------------------------------
+
+def holdout_comparison(spark, data_dir):
+    """ARIMA, boosted trees and the additive model scored on each series' last 30 rows, ranked by RMSE."""
+    from panelcast.plans.jobs import holdout_comparison as compare
+    return compare(load_daily_panel(spark, data_dir), 30)
+
+
+def ratio_comparison(spark, data_dir):
+    """Boosted trees against the additive model on a chronological 80/20 split."""
+    from panelcast.plans.jobs import ratio_comparison as compare
+    return compare(load_daily_panel(spark, data_dir), 0.8)
+
+
+def train_and_register(spark, data_dir):
+    """Fit ARIMA(5,1,0) per series on the feature table minus the last 30 rows, score and register it."""
+    import datetime as dt
+    from panelcast.plans.jobs import train_and_register as register
+    return register(load_daily_panel(spark, data_dir), f"{run_dir(spark, 'train_and_register')}/models",
+                    dt.datetime(2025, 1, 1), "arima", 30)
