@@ -152,7 +152,8 @@ def encode_whole(encoder, text: str, chunk_chars: int = CHUNK_CHARS, overlap_cha
     if len(text) <= chunk_chars:
         return np.asarray(encoder.ids(text))
     done: list[np.ndarray] = []
-    begin, end = 0, chunk_chars
+    # The current chunk was encoded from ``context`` on; its tokens before ``begin`` belong to earlier chunks.
+    context, begin, end = 0, 0, chunk_chars
     ids, starts = encoder.ids_and_starts(text[begin:end])
     starts = starts + begin
     while end < len(text):
@@ -166,12 +167,13 @@ def encode_whole(encoder, text: str, chunk_chars: int = CHUNK_CHARS, overlap_cha
             if cut:
                 done.append(ids[:cut[0]])
                 ids, starts = next_ids[cut[1]:], next_starts[cut[1]:]
-                begin = int(starts[0])
+                context, begin = next_begin, int(starts[0])
                 break
             if next_begin == begin:
                 # No stable place in the whole chunk: encode it again together with what follows.
-                ids, starts = encoder.ids_and_starts(text[begin:next_end])
-                starts = starts + begin
+                ids, starts = encoder.ids_and_starts(text[context:next_end])
+                own = starts + context >= begin
+                ids, starts = ids[own], starts[own] + context
                 break
             overlap *= 2
         end = next_end
