@@ -1,4 +1,4 @@
-"""ARIMA(p, d, 0) for every series: exact Gaussian maximum likelihood, forecasts and intervals.
+"""ARIMA(p, d, q) for every series: exact Gaussian maximum likelihood, forecasts and intervals.
 
 Spark groups the daily panel by series and hands each series to a pandas
 function (Arrow batches, one series per call); a series is at most one row
@@ -13,7 +13,9 @@ differenced values enter with their stationary covariance (from the
 Yule-Walker equations), the rest through the one-step errors. The noise
 variance is profiled out; the AR coefficients are searched in the space of
 partial autocorrelations, which keeps every candidate stationary, by BFGS
-from the conditional least-squares estimate. Standard errors come from the
+from the conditional least-squares estimate. With moving-average terms the
+series is filtered by its AR part, which leaves a banded covariance, and the
+one-step errors follow from its triangular factors. Standard errors come from the
 inverse of a numerical Hessian of the negative log-likelihood in
 (coefficients, variance).
 """
@@ -29,14 +31,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import SERIES_KEYS
+from panelcast.models.series import fit_each_series
 from panelcast.operators.fill import fill_target
 
 MIN_ROWS = 10
 
-MODEL_SCHEMA = (
-    "store_id BIGINT, product_id BIGINT, status STRING, error STRING, p INT, d INT, ar ARRAY<DOUBLE>, "
-    "ar_se ARRAY<DOUBLE>, sigma2 DOUBLE, sigma2_se DOUBLE, loglik DOUBLE, aic DOUBLE, bic DOUBLE, "
-    "n_obs BIGINT, last_ds DATE, tail ARRAY<DOUBLE>"
+MODEL_COLUMNS = (
+    "status STRING, error STRING, p INT, d INT, q INT, ar ARRAY<DOUBLE>, ma ARRAY<DOUBLE>, ar_se ARRAY<DOUBLE>, "
+    "ma_se ARRAY<DOUBLE>, sigma2 DOUBLE, sigma2_se DOUBLE, loglik DOUBLE, aic DOUBLE, bic DOUBLE, converged BOOLEAN, "
+    "n_obs BIGINT, last_ds DATE, tail ARRAY<DOUBLE>, carry ARRAY<DOUBLE>"
 )
 
 
@@ -112,7 +115,7 @@ def _gradient(f, x, h=1e-6):
 
 
 def bfgs(f, x0, max_iter=200, gtol=1e-7):
-    """Minimize ``f`` from ``x0`` by BFGS with a backtracking line search and numerical gradients."""
+    """Minimize ``f`` from ``x0`` by BFGS: the point, its value, and whether the search settled within ``max_iter``."""
     x = np.array(x0, dtype=float)
     fx = f(x)
     g = _gradient(f, x)
@@ -120,7 +123,7 @@ def bfgs(f, x0, max_iter=200, gtol=1e-7):
     h = np.eye(n)
     for _ in range(max_iter):
         if np.max(np.abs(g)) < gtol:
-            break
+            return x, fx, True
         d = -h @ g
         slope = g @ d
         if slope >= 0:
@@ -135,7 +138,7 @@ def bfgs(f, x0, max_iter=200, gtol=1e-7):
                 break
             step *= 0.5
             if step < 1e-10:
-                return x, fx
+                return x, fx, True
         gn = _gradient(f, xn)
         s, yv = xn - x, gn - g
         sy = s @ yv
@@ -146,8 +149,8 @@ def bfgs(f, x0, max_iter=200, gtol=1e-7):
         converged = abs(fx - fn) <= 1e-12 * (1.0 + abs(fx))
         x, fx, g = xn, fn, gn
         if converged and np.max(np.abs(g)) < 1e-4:
-            break
-    return x, fx
+            return x, fx, True
+    return x, fx, False
 
 
 def _conditional_ls(x, p):
@@ -160,11 +163,11 @@ def _conditional_ls(x, p):
 
 
 def fit_ar_exact(x: np.ndarray, p: int):
-    """Exact maximum-likelihood AR(p) fit without constant: ``(phi, sigma2, loglik)``."""
+    """Exact maximum-likelihood AR(p) fit without constant: ``(phi, sigma2, loglik, converged)``."""
     n = len(x)
     if p == 0:
         s2 = float(x @ x) / n
-        return np.zeros(0), s2, -0.5 * n * (math.log(2 * math.pi * s2) + 1.0)
+        return np.zeros(0), s2, -0.5 * n * (math.log(2 * math.pi * s2) + 1.0), True
 
     def profile(u):
         phi = pacf_to_ar(_to_r(u))
@@ -179,32 +182,160 @@ def fit_ar_exact(x: np.ndarray, p: int):
     start = ar_to_pacf(_conditional_ls(x, p))
     if not np.all(np.isfinite(start)) or np.any(np.abs(start) >= 0.99):
         start = np.zeros(p)
-    best_u, best_f = bfgs(profile, _to_u(np.clip(start, -0.99, 0.99)))
+    best_u, best_f, converged = bfgs(profile, _to_u(np.clip(start, -0.99, 0.99)))
     if best_f > profile(np.zeros(p)):
-        best_u, best_f = bfgs(profile, np.zeros(p))
+        best_u, best_f, converged = bfgs(profile, np.zeros(p))
     phi = pacf_to_ar(_to_r(best_u))
     s, logdet = _sse_logdet(x, phi)
     s2 = s / n
     loglik = -0.5 * (n * math.log(2 * math.pi * s2) + logdet + n)
-    return phi, s2, loglik
+    return phi, s2, loglik, converged
 
 
-def negloglik(x, phi, s2):
+def _arma_covariances(phi: np.ndarray, theta: np.ndarray):
+    """Covariances, at unit noise variance, of an ARMA series whose values from m = max(p, q) on are AR-filtered.
+
+    Returns ``m``, the covariance of the first 2m values, and that of two filtered ones by their distance.
+    """
+    p, q = len(phi), len(theta)
+    m = max(p, q)
+    ma = np.append(1.0, theta)
+    psi = np.zeros(q + 1)
+    for j in range(q + 1):
+        psi[j] = ma[j] + sum(phi[i - 1] * psi[j - i] for i in range(1, min(j, p) + 1))
+    size = 2 * m + 1
+    a, rhs = np.eye(size), np.zeros(size)
+    for k in range(size):
+        for i in range(1, p + 1):
+            a[k, abs(k - i)] -= phi[i - 1]
+        rhs[k] = ma[k:] @ psi[:q + 1 - k] if k <= q else 0.0
+    gamma = np.linalg.solve(a, rhs)
+    apart = np.array([ma[:q + 1 - k] @ ma[k:] for k in range(q + 1)] + [0.0] * (2 * m))
+    head = np.zeros((2 * m, 2 * m))
+    for i in range(2 * m):
+        for j in range(i + 1):
+            if i < m:
+                head[i, j] = gamma[i - j]
+            elif j < m:
+                head[i, j] = gamma[i - j] - sum(phi[r - 1] * gamma[abs(r - (i - j))] for r in range(1, p + 1))
+            else:
+                head[i, j] = apart[i - j]
+    return m, head, apart
+
+
+def _first_order_errors(w: np.ndarray, theta: float, first: float):
+    """As :func:`arma_errors` where only neighbours are correlated: variances then have a closed form.
+
+    The variances are ratios of u(t) = a + b theta^(2t), and errors times u follow a plain first-order recursion.
+    """
+    t = np.arange(len(w) + 1)
+    if abs(abs(theta) - 1) < 1e-9:
+        u = 1 + t * (first - 1)
+    else:
+        b = (first - 1) / (theta * theta - 1)
+        u = 1 - b + b * (theta * theta) ** t
+    value, scaled = 0.0, []
+    for part in (w * u[:-1]).tolist():
+        value = part - theta * value
+        scaled.append(value)
+    errors, variance = np.array(scaled) / u[:-1], u[1:] / u[:-1]
+    return errors, variance, np.array([theta * errors[-1] / variance[-1]])
+
+
+def arma_errors(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """One-step errors and their variances (unit noise), and what past errors add to the next q values."""
+    m, head, apart = _arma_covariances(phi, theta)
+    w = x.astype(float)
+    for i in range(len(phi)):
+        w[m:] -= phi[i] * x[m - 1 - i:len(x) - 1 - i]
+    if m == 1:
+        return _first_order_errors(w, theta[0], head[0, 0])
+    w = w.tolist()
+    n, size = len(x), 2 * m
+
+    def row(i):
+        """Weights of the last m errors in value i."""
+        out = [0.0] * m
+        for k in range(max(0, i - m), min(i, n)):
+            total = head[i, k] if i < size else apart[i - k]
+            for j in range(max(0, i - m, k - m), k):
+                total -= out[j - i + m] * weights[k][j - k + m] * variance[j]
+            out[k - i + m] = total / variance[k]
+        return out
+
+    weights, variance, errors = [], [], []
+    settled = False
+    for i in range(n):
+        own = weights[-1] if settled else row(i)
+        if settled:
+            variance.append(variance[-1])
+            error = w[i]
+            for k in range(m):
+                error -= own[k] * errors[k - m]
+            errors.append(error)
+            weights.append(own)
+            continue
+        seen = range(max(0, i - m), i)
+        variance.append((head[i, i] if i < size else apart[0]) - sum(own[k - i + m] ** 2 * variance[k] for k in seen))
+        errors.append(w[i] - sum(own[k - i + m] * errors[k] for k in seen))
+        # Far from the start the weights no longer change.
+        settled = i > size and max(abs(a - b) for a, b in zip(own, weights[-1])) < 1e-15
+        weights.append(own)
+    ahead = [sum(v * errors[i - m + k] for k, v in enumerate(row(i)) if i - m + k < n) for i in range(n, n + len(theta))]
+    return np.array(errors), np.array(variance), np.array(ahead)
+
+
+def _arma_loglik(x, phi, theta, s2=None):
+    errors, variance, _ = arma_errors(x, phi, theta)
+    if not (variance > 0).all():
+        return -np.inf, np.nan
+    total = float(np.sum(errors * errors / variance))
+    s2 = total / len(x) if s2 is None else s2
+    if not s2 > 0:
+        return -np.inf, s2
+    return -0.5 * (len(x) * math.log(2 * math.pi * s2) + float(np.log(variance).sum()) + total / s2), s2
+
+
+def fit_arma_exact(x: np.ndarray, p: int, q: int):
+    """Exact maximum-likelihood ARMA(p, q) fit without constant: ``(phi, theta, sigma2, loglik, converged)``.
+
+    The likelihood may have several maxima, often one at the edge where the MA part cannot be inverted, so the search
+    starts from a weak and from strong MA parts of either sign.
+    """
+    def parts(u):
+        return pacf_to_ar(_to_r(u[:p])), -pacf_to_ar(_to_r(u[p:]))
+
+    def cost(u):
+        try:
+            return -_arma_loglik(x, *parts(u))[0]
+        except (np.linalg.LinAlgError, ZeroDivisionError):
+            return np.inf
+
+    starts = [np.append(np.zeros(p), [u] + [0.0] * (q - 1)) for u in (0.1, 1.5, -1.5, 8.0)]
+    u, _, converged = min((bfgs(cost, s, gtol=1e-3) for s in starts if np.isfinite(cost(s))), key=lambda found: found[1])
+    phi, theta = parts(u)
+    loglik, s2 = _arma_loglik(x, phi, theta)
+    return phi, theta, s2, loglik, converged
+
+
+def negloglik(x, phi, s2, theta=()):
+    if len(theta):
+        return -_arma_loglik(x, phi, theta, s2)[0]
     s, logdet = _sse_logdet(x, phi)
     return 0.5 * (len(x) * math.log(2 * math.pi * s2) + logdet + s / s2)
 
 
-def standard_errors(x, phi, s2):
+def standard_errors(x, phi, s2, theta=()):
     """Square roots of the diagonal of the inverse numerical Hessian of the negative log-likelihood."""
-    theta = np.append(phi, s2)
-    k = len(theta)
-    steps = np.array([1e-4 * max(abs(t), 1e-2) for t in theta])
+    point, p = np.concatenate([phi, theta, [s2]]), len(phi)
+    k = len(point)
+    steps = np.array([1e-4 * max(abs(t), 1e-2) for t in point])
 
     def f(t):
-        return negloglik(x, t[:-1], t[-1])
+        return negloglik(x, t[:p], t[-1], t[p:-1])
 
     hess = np.zeros((k, k))
-    f0 = f(theta)
+    f0 = f(point)
     for i in range(k):
         for j in range(i, k):
             ei = np.zeros(k)
@@ -212,9 +343,9 @@ def standard_errors(x, phi, s2):
             ei[i] = steps[i]
             ej[j] = steps[j]
             if i == j:
-                v = (f(theta + ei) - 2 * f0 + f(theta - ei)) / steps[i] ** 2
+                v = (f(point + ei) - 2 * f0 + f(point - ei)) / steps[i] ** 2
             else:
-                v = (f(theta + ei + ej) - f(theta + ei - ej) - f(theta - ei + ej) + f(theta - ei - ej)) / (
+                v = (f(point + ei + ej) - f(point + ei - ej) - f(point - ei + ej) + f(point - ei - ej)) / (
                     4 * steps[i] * steps[j])
             hess[i, j] = hess[j, i] = v
     cov = np.linalg.inv(hess)
@@ -229,23 +360,28 @@ def integrated_ar(phi: np.ndarray, d: int) -> np.ndarray:
     return -poly[1:]
 
 
-def psi_weights(phi: np.ndarray, d: int, h: int) -> np.ndarray:
+def psi_weights(phi: np.ndarray, d: int, h: int, theta=()) -> np.ndarray:
     """MA(infinity) weights psi_0..psi_{h-1} of the integrated process."""
     a = integrated_ar(phi, d)
     psi = np.zeros(h)
     psi[0] = 1.0
     for j in range(1, h):
         psi[j] = sum(a[i - 1] * psi[j - i] for i in range(1, min(j, len(a)) + 1))
+        if j <= len(theta):
+            psi[j] += theta[j - 1]
     return psi
 
 
-def forecast_path(tail: np.ndarray, phi: np.ndarray, d: int, h: int) -> np.ndarray:
-    """Conditional-mean forecasts of the next ``h`` values from the last ``p + d`` observations."""
+def forecast_path(tail: np.ndarray, phi: np.ndarray, d: int, h: int, carry=()) -> np.ndarray:
+    """Conditional-mean forecasts of the next ``h`` values from the last ``p + d`` observations.
+
+    ``carry`` is what past errors add to the first values through moving-average terms.
+    """
     a = integrated_ar(phi, d)
     hist = list(np.asarray(tail, dtype=float))
     out = []
-    for _ in range(h):
-        v = sum(a[i] * hist[-1 - i] for i in range(len(a)))
+    for step in range(h):
+        v = sum(a[i] * hist[-1 - i] for i in range(len(a))) + (carry[step] if step < len(carry) else 0.0)
         hist.append(v)
         out.append(v)
     return np.array(out)
@@ -253,63 +389,69 @@ def forecast_path(tail: np.ndarray, phi: np.ndarray, d: int, h: int) -> np.ndarr
 
 # ---------------------------------------------------------------- Spark jobs
 
-def _fit_group(p: int, d: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        keys = {k: pdf[k].iloc[0] for k in SERIES_KEYS}
-        base = dict(keys, status="ok", error=None, p=p, d=d, ar=None, ar_se=None, sigma2=None, sigma2_se=None,
-                    loglik=None, aic=None, bic=None, n_obs=len(pdf), last_ds=pdf["ds"].iloc[-1], tail=None)
-        y = pdf["y"].to_numpy(dtype=float)
+def fit_arima(panel: DataFrame, p: int = 5, d: int = 1, q: int = 0, keys=SERIES_KEYS,
+              with_errors: bool = True) -> DataFrame:
+    """One model row per series (its keys and ``MODEL_COLUMNS``); a series that cannot be fitted is ``failed``.
+
+    ``panel`` must be gap-free within each series (see :func:`clean_for_arima`). Standard errors take about a quarter
+    of the time and may be left out; they are null where the likelihood is flat.
+    """
+    def fit(rows: pd.DataFrame) -> dict:
+        base = dict(status="failed", p=p, d=d, q=q, n_obs=len(rows), last_ds=rows["ds"].iloc[-1])
+        y = rows["y"].to_numpy(dtype=float)
+        if len(y) < MIN_ROWS or np.isnan(y).any():
+            return {**base, "error": f"needs {MIN_ROWS} rows without gaps"}
+        x = np.diff(y, n=d) if d else y
+        if len(x) <= 2 * max(p, q) + 1:
+            return {**base, "error": "series too short for the order"}
+        if not np.any(x):
+            return {**base, "error": "zero innovation variance"}
+        theta, carry, ahead_of = np.zeros(0), np.zeros(0), y[len(y) - p - d:]
         try:
-            if len(y) < MIN_ROWS or np.isnan(y).any():
-                raise ValueError(f"needs {MIN_ROWS} rows without gaps")
-            x = np.diff(y, n=d) if d else y
-            if len(x) <= p + 1:
-                raise ValueError("series too short for the order")
-            phi, s2, ll = fit_ar_exact(x, p)
+            if q:
+                phi, theta, s2, ll, converged = fit_arma_exact(x, p, q)
+                carry = arma_errors(x, phi, theta)[2]
+            else:
+                phi, s2, ll, converged = fit_ar_exact(x, p)
             if not s2 > 0:
-                raise ValueError("zero innovation variance")
-            k = p + 1
-            se = standard_errors(x, phi, s2)
-            base.update(ar=[float(v) for v in phi], ar_se=[float(v) for v in se[:-1]], sigma2=float(s2),
-                        sigma2_se=float(se[-1]), loglik=float(ll), aic=2 * k - 2 * ll,
-                        bic=k * math.log(len(x)) - 2 * ll, tail=[float(v) for v in y[-(p + d):]] if p + d else [])
+                return {**base, "error": "zero innovation variance"}
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-            base.update(status="failed", error=str(exc)[:200])
-        return pd.DataFrame([base])
-    return fit
-
+            return {**base, "error": str(exc)}
+        try:
+            se = standard_errors(x, phi, s2, theta) if with_errors else None
+        except np.linalg.LinAlgError:
+            se = None
+        k = p + q + 1
+        return {**base, "status": "ok", "ar": list(phi), "ma": list(theta), "sigma2": float(s2), "loglik": float(ll),
+                "aic": 2 * k - 2 * ll, "bic": k * math.log(len(x)) - 2 * ll, "converged": converged,
+                "tail": list(ahead_of), "carry": list(carry), "ar_se": None if se is None else list(se[:p]),
+                "ma_se": None if se is None else list(se[p:-1]), "sigma2_se": None if se is None else float(se[-1])}
 
-def fit_arima(panel: DataFrame, p: int = 5, d: int = 1) -> DataFrame:
-    """One model row per series (``MODEL_SCHEMA``); series that cannot be fitted get ``status='failed'``.
+    return fit_each_series(panel, keys, fit, MODEL_COLUMNS)
 
-    ``panel`` must be gap-free within each series (see :func:`clean_for_arima`).
-    """
-    cols = panel.select(*SERIES_KEYS, "ds", F.col("y").cast("double"))
-    return cols.groupBy(*SERIES_KEYS).applyInPandas(_fit_group(p, d), MODEL_SCHEMA)
 
-
-def clean_for_arima(panel: DataFrame) -> DataFrame:
+def clean_for_arima(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Fill each series forward then backward and drop series without any value."""
-    return fill_target(panel, "ffill").where(F.col("y").isNotNull())
+    return fill_target(panel, "ffill", keys=keys).where(F.col("y").isNotNull())
 
 
 def _path_udf(h: int):
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("array<struct<yhat:double,se:double>>")
-    def path(ar: pd.Series, d: pd.Series, tail: pd.Series, sigma2: pd.Series) -> pd.Series:
+    def path(ar: pd.Series, ma: pd.Series, d: pd.Series, tail: pd.Series, carry: pd.Series,
+             sigma2: pd.Series) -> pd.Series:
         out = []
-        for phi, dd, t, s2 in zip(ar, d, tail, sigma2):
+        for phi, theta, dd, t, c, s2 in zip(ar, ma, d, tail, carry, sigma2):
             phi = np.asarray(phi, dtype=float)
-            mean = forecast_path(np.asarray(t, dtype=float), phi, int(dd), h)
-            se = np.sqrt(s2 * np.cumsum(psi_weights(phi, int(dd), h) ** 2))
+            mean = forecast_path(np.asarray(t, dtype=float), phi, int(dd), h, c)
+            se = np.sqrt(s2 * np.cumsum(psi_weights(phi, int(dd), h, theta) ** 2))
             out.append([{"yhat": float(m), "se": float(s)} for m, s in zip(mean, se)])
         return pd.Series(out)
     return path
 
 
-def forecast_arima(models: DataFrame, horizon: int = 7, level: float = 0.95) -> DataFrame:
+def forecast_arima(models: DataFrame, horizon: int = 7, level: float = 0.95, keys=SERIES_KEYS) -> DataFrame:
     """``(*keys, step, ds, yhat, yhat_lower, yhat_upper)`` from fitted model rows, dated after ``last_ds``.
 
     Each model row expands to ``horizon`` rows; the bounds are
@@ -320,22 +462,26 @@ def forecast_arima(models: DataFrame, horizon: int = 7, level: float = 0.95) ->
         raise ValueError("horizon must be at least 1")
     z = NormalDist().inv_cdf(0.5 + level / 2.0)
     ok = models.where(F.col("status") == "ok")
-    paths = ok.select(*SERIES_KEYS, "last_ds", _path_udf(horizon)("ar", "d", "tail", "sigma2").alias("_path"))
-    steps = paths.select(*SERIES_KEYS, "last_ds", F.posexplode("_path").alias("_i", "_v"))
+    paths = ok.select(*keys, "last_ds", _path_udf(horizon)("ar", "ma", "d", "tail", "carry", "sigma2").alias("_path"))
+    steps = paths.select(*keys, "last_ds", F.posexplode("_path").alias("_i", "_v"))
     return steps.select(
-        *SERIES_KEYS, (F.col("_i") + 1).alias("step"), F.date_add("last_ds", F.col("_i") + 1).alias("ds"),
+        *keys, (F.col("_i") + 1).alias("step"), F.date_add("last_ds", F.col("_i") + 1).alias("ds"),
         F.col("_v.yhat").alias("yhat"), (F.col("_v.yhat") - z * F.col("_v.se")).alias("yhat_lower"),
         (F.col("_v.yhat") + z * F.col("_v.se")).alias("yhat_upper"))
 
 
-def arima_summary(models: DataFrame) -> DataFrame:
-    """One row per fitted series and term (``ar.L1``.. and ``sigma2``) with estimate and standard error."""
+def arima_summary(models: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """One row per fitted series and term (``ar.L1``.., ``ma.L1``.. and ``sigma2``) with estimate and standard error."""
     ok = models.where(F.col("status") == "ok")
+
+    def lags(name):
+        return F.transform(F.col(name), lambda value, i: F.struct(
+            F.concat(F.lit(f"{name}.L"), (i + 1).cast("string")).alias("term"), value.alias("estimate"),
+            F.get(F.col(f"{name}_se"), i).alias("std_error")))
+
     terms = F.concat(
-        F.transform(F.arrays_zip("ar", "ar_se"), lambda t, i: F.struct(
-            F.concat(F.lit("ar.L"), (i + 1).cast("string")).alias("term"), t["ar"].alias("estimate"),
-            t["ar_se"].alias("std_error"))),
+        lags("ar"), lags("ma"),
         F.array(F.struct(F.lit("sigma2").alias("term"), F.col("sigma2").alias("estimate"),
                          F.col("sigma2_se").alias("std_error"))))
-    return ok.select(*SERIES_KEYS, F.explode(terms).alias("_t"), "n_obs", "loglik", "aic", "bic").select(
-        *SERIES_KEYS, "_t.term", "_t.estimate", "_t.std_error", "n_obs", "loglik", "aic", "bic")
+    return ok.select(*keys, F.explode(terms).alias("_t"), "n_obs", "loglik", "aic", "bic").select(
+        *keys, "_t.term", "_t.estimate", "_t.std_error", "n_obs", "loglik", "aic", "bic")

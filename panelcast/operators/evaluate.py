@@ -125,6 +125,33 @@ def best_model(pairs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
                                                           F.col("_b.rmse").alias("rmse"))
 
 
+def winners_by_metric(pairs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Per series and metric ('mae', 'rmse', 'mape_value', 'r2') the best model and its rounded score.
+
+    The highest r2 wins, and the lowest value of the others; equal scores go to the smallest model name.
+    """
+    scores = forecast_metrics(pairs, ("model", *keys)).select("model", *keys, F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("score")) for m in ("mae", "rmse", "mape_value", "r2")
+    ])).alias("_s")).select("model", *keys, "_s.*").where("score IS NOT NULL")
+    cost = F.when(F.col("metric") == "r2", -F.col("score")).otherwise(F.col("score"))
+    best = scores.groupBy(*keys, "metric").agg(F.min(F.struct(cost.alias("cost"), "model", "score")).alias("_b"))
+    return best.select(*keys, "metric", "_b.model", "_b.score")
+
+
+def accuracy_by_lead_time(issued: DataFrame, panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Per model and days between issue and forecast day: error, bias, and how often the bounds held.
+
+    Every stored forecast with a value and an actual counts, earlier issues of the same day included.
+    """
+    actual = panel.select(*keys, "ds", "y").where("y IS NOT NULL")
+    pairs = issued.where("forecast IS NOT NULL").join(actual, [*keys, "ds"])
+    error, bounded = F.col("forecast") - F.col("y"), F.col("lower_ci").isNotNull() & F.col("upper_ci").isNotNull()
+    return pairs.groupBy("model", F.datediff("ds", F.to_date("issued_at")).alias("lead_days")).agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+        F.count_if(bounded).alias("n_bounded"),
+        F.avg(F.when(bounded, F.col("y").between(F.col("lower_ci"), F.col("upper_ci")).cast("double"))).alias("coverage"))
+
+
 def pooled_accuracy(pairs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Per model over all its pairs: distinct series, pairs, mae, rmse, masked mape and r2, unrounded."""
     aggs = metric_aggregates()

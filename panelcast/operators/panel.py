@@ -7,9 +7,8 @@ greatest file name, then the greatest line number. This covers late rows,
 restated values in correction files and re-sent files in one rule.
 
 Plan: parse, join the file table for ``uploaded_at`` (broadcast at run time
-when small), then a ``groupBy`` on (store, product, day) whose partial
-aggregate collapses repeated rows before the shuffle. Windows over the panel
-then shuffle only the de-duplicated daily rows, once, on the series keys.
+when small), then shuffle once by series. Picking each day's winner and all
+windows and aggregates per series reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -56,7 +55,8 @@ def latest_daily_rows(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
 
 def daily_panel(uploads: DataFrame, files: DataFrame) -> DataFrame:
     """The daily panel ``(store_id, product_id, ds, y)`` from upload rows and the file table."""
-    return latest_daily_rows(dated_upload_rows(uploads, files)).select(*SERIES_KEYS, "ds", "y")
+    rows = dated_upload_rows(uploads, files).repartition(*SERIES_KEYS)
+    return latest_daily_rows(rows).select(*SERIES_KEYS, "ds", "y")
 
 
 def load_daily_panel(spark, data_dir: str) -> DataFrame:

@@ -96,11 +96,26 @@ def describe_table(df: DataFrame) -> DataFrame:
 
 
 def feature_summary(panel: DataFrame) -> DataFrame:
-    """Statistics and distinct counts of the ten calendar features over the panel's days."""
-    cal = panel.select(*[c.alias(n) for n, c in calendar_columns("ds").items()])
-    out = describe_columns(cal, list(CALENDAR_COLUMNS),
-                           extra={"unique_values": lambda c: F.count_distinct(c).cast("bigint")})
-    return out.withColumnRenamed("column", "feature")
+    """Statistics and distinct counts of the ten calendar features over the panel's days.
+
+    The features depend on the day alone, so rows are first counted per day; the rest works on one row a day.
+    """
+    days = panel.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).withColumns(calendar_columns("ds"))
+    rows = days.select("n", F.explode(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.col(name).cast("double").alias("v")) for name in CALENDAR_COLUMNS
+    ])).alias("f")).select("f.*", "n").where("v IS NOT NULL")
+    mean = F.sum(F.col("v") * F.col("n")) / F.sum("n")
+    stats = rows.groupBy("feature").agg(
+        F.sum("n").alias("count"), mean.alias("mean"), F.min("v").alias("min"),
+        F.percentile("v", F.array(*[F.lit(p) for p in QUARTILES]), F.col("n")).alias("q"), F.max("v").alias("max"),
+        F.count_distinct("v").alias("unique_values"))
+    # Deviations from the mean itself, as the squares of years would lose digits.
+    apart = F.col("v") - F.col("mean")
+    spread = rows.join(stats.select("feature", "mean", "count"), "feature").groupBy("feature").agg(
+        F.sqrt(F.sum(apart * apart * F.col("n")) / F.nullif(F.first("count") - 1, F.lit(0))).alias("std"))
+    return stats.join(spread, "feature").select(
+        "feature", "count", "mean", "std", "min", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+        F.col("q")[2].alias("q75"), "max", "unique_values")
 
 
 def data_health(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:

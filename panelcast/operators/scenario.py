@@ -1,9 +1,9 @@
 """What-if scenarios and a spread heuristic on stored forecasts.
 
 A scenario scales a forecast and its bounds by
-``(1 + uplift/100) * (1 + trend/100)``, flat over the horizon. The settings
-table is small by nature; its size is checked before it is attached to every
-forecast row as a literal array, so the forecasts never shuffle for it.
+``(1 + uplift/100) * (1 + trend/100)``, flat over the horizon. Every forecast
+meets every scenario, as asked for; Spark broadcasts the settings when they are
+small.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from panelcast.functions.numeric import round_half_even
 # Offered ranges of the what-if settings, in percent.
 UPLIFT_RANGE = (-30.0, 50.0)
 TREND_RANGE = (-20.0, 20.0)
-MAX_INLINE_SCENARIOS = 10000
 
 
 def valid_scenarios(scenarios: DataFrame) -> DataFrame:
@@ -28,23 +27,10 @@ def valid_scenarios(scenarios: DataFrame) -> DataFrame:
     return scenarios.where(ok).select("scenario_id", factor.alias("factor"))
 
 
-def _attach(forecasts: DataFrame, settings: DataFrame) -> DataFrame:
-    rows = settings.limit(MAX_INLINE_SCENARIOS + 1).collect()
-    if len(rows) <= MAX_INLINE_SCENARIOS:
-        arr = F.array(*[F.struct(F.lit(r["scenario_id"]).cast("bigint").alias("scenario_id"),
-                                 F.lit(float(r["factor"])).alias("factor")) for r in rows])
-        if not rows:
-            arr = F.array().cast("array<struct<scenario_id:bigint,factor:double>>")
-        return forecasts.withColumn("_s", F.explode(arr)).select("*", "_s.scenario_id", "_s.factor").drop("_s")
-    # Beyond the inline bound every forecast still meets every scenario; the
-    # product is the requested output, so it is produced by a plain join.
-    return forecasts.join(settings, how="cross")
-
-
 def scenario_forecasts(forecasts: DataFrame, scenarios: DataFrame, keys=("model", *SERIES_KEYS)) -> DataFrame:
     """Each non-null forecast under each valid scenario, rounded half to even at 2 places; keeps the base."""
     base = forecasts.where(F.col("forecast").isNotNull()).select(*keys, "ds", "forecast", "lower_ci", "upper_ci")
-    out = _attach(base, valid_scenarios(scenarios))
+    out = base.crossJoin(valid_scenarios(scenarios))
     f = F.col("factor")
     return out.select(
         "scenario_id", *keys, "ds",

@@ -18,12 +18,6 @@ def last_rows(df: DataFrame, n: int = 30, keys=SERIES_KEYS, order=("ds",)) -> Da
     return df.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
 
 
-def first_rows(df: DataFrame, n: int, keys=SERIES_KEYS, order=("ds",)) -> DataFrame:
-    """The ``n`` earliest rows of each series; ``position`` 1 is the first."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("position", F.row_number().over(w)).where(F.col("position") <= n)
-
-
 def split_by_ratio(df: DataFrame, train_ratio: float = 0.8, keys=SERIES_KEYS, order=("ds",)) -> DataFrame:
     """``split`` is 'train' for the first ``floor(n * ratio)`` rows of each series, else 'test'.
 
@@ -42,7 +36,3 @@ def split_last_n(df: DataFrame, test_rows: int = 30, keys=SERIES_KEYS, order=("d
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("split", F.when(F.row_number().over(w) <= test_rows, "test").otherwise("train"))
 
-
-def distinct_keys(df: DataFrame, keys=("store_id",)) -> DataFrame:
-    """The distinct values of ``keys``."""
-    return df.select(*keys).distinct()

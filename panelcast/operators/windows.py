@@ -105,8 +105,7 @@ def with_ema(df: DataFrame, col="y", span: float = 7.0, out="ema", keys=SERIES_K
 
     The weighted sums are computed in blocks of ``L`` rows
     (:func:`ema_block_rows`): a running sum of ``b^-offset * y`` inside each
-    block, plus a carry built from the totals of the previous
-    ``EMA_CARRY_BLOCKS`` blocks. On a row with a value its own weight is 1
+    block, plus the totals of the previous ``EMA_CARRY_BLOCKS`` blocks. On a row with a value its own weight is 1
     and everything older than the carry weighs below double precision, so
     the result is exact while every step stays a JVM window or aggregate on
     the series partitioning, linear in the series length. A span of 1 or
@@ -128,27 +127,22 @@ def with_ema(df: DataFrame, col="y", span: float = 7.0, out="ema", keys=SERIES_K
         "_c", F.when(has, inv).otherwise(0.0))
     in_block = Window.partitionBy(*keys, "_blk").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     staged = staged.withColumn("_p", F.sum("_a").over(in_block)).withColumn("_q", F.sum("_c").over(in_block))
-    tail = b ** (L - 1)
-    totals = staged.groupBy(*keys, "_blk").agg((F.sum("_a") * tail).alias("_t"), (F.sum("_c") * tail).alias("_u"))
-    by_block = Window.partitionBy(*keys).orderBy("_blk")
-
-    def carry(c):
-        terms = [F.coalesce(F.lag(c, j).over(by_block), F.lit(0.0)) * (b ** ((j - 1) * L))
-                 for j in range(1, EMA_CARRY_BLOCKS + 1)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
-
-    carried = totals.select(*keys, "_blk", carry("_t").alias("_ct"), carry("_u").alias("_cu"))
-    joined = staged.join(carried, [*keys, "_blk"])
-    scale = F.pow(F.lit(b), F.col("_off"))
-    num = scale * F.col("_p") + scale * b * F.col("_ct")
-    den = scale * F.col("_q") + scale * b * F.col("_cu")
-    joined = joined.withColumn("_ema_at", F.when(has, num / den))
+    # The totals of the latest finished blocks, newest first: each is found at a block's last row.
+    earlier = Window.partitionBy(*keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    ends, tail = F.col("_off") == L - 1, b ** (L - 1)
+    num, den = F.col("_p"), F.col("_q")
+    last_p, last_q, helpers = "_p", "_q", []
+    for j in range(EMA_CARRY_BLOCKS):
+        for total in (last_p, last_q):
+            staged = staged.withColumn(f"{total}_", F.last(F.when(ends, F.col(total)), ignorenulls=True).over(earlier))
+        last_p, last_q = f"{last_p}_", f"{last_q}_"
+        helpers += [last_p, last_q]
+        weight = F.lit(b * tail * b ** (j * L))
+        num = num + weight * F.coalesce(last_p, F.lit(0.0))
+        den = den + weight * F.coalesce(last_q, F.lit(0.0))
+    staged = staged.withColumn("_ema_at", F.when(has, num / den))
     filled = F.last("_ema_at", ignorenulls=True).over(_running(keys, ["_pos"]))
-    return joined.withColumn(out, filled).drop("_pos", "_blk", "_off", "_a", "_c", "_p", "_q", "_ct", "_cu",
-                                               "_ema_at")
+    return staged.withColumn(out, filled).drop("_pos", "_blk", "_off", "_a", "_c", "_p", "_q", "_ema_at", *helpers)
 
 
 def with_calendar(df: DataFrame, ds="ds", names=CALENDAR_COLUMNS) -> DataFrame:

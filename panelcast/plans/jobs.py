@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import SERIES_KEYS
-from panelcast.models import arima
-from panelcast.operators import profile, windows
+from panelcast.models import additive, arima, gbt, moving_average
+from panelcast.operators import evaluate, profile, splits, windows
+from panelcast.operators.fill import fill_target
+from panelcast.session import cut_lineage
+from panelcast.sources.uploads import write_table
+from panelcast.store.models import load_models, load_pipeline, save_models, save_pipeline
+
+MODELS = ("arima", "gbt", "additive")
 
 
 def run_forecast_job(panel: DataFrame, out_dir: str, p: int = 5, d: int = 1, horizon: int = 7,
@@ -21,15 +29,15 @@ def run_forecast_job(panel: DataFrame, out_dir: str, p: int = 5, d: int = 1, hor
     The model table is written once and read back, so the fit runs once and
     later steps do not recompute it after an executor loss.
     """
-    clean = arima.clean_for_arima(panel)
-    windows.with_calendar(clean).write.mode("overwrite").parquet(f"{out_dir}/features")
-    arima.fit_arima(clean, p, d).write.mode("overwrite").parquet(f"{out_dir}/models")
     spark = panel.sparkSession
+    windows.with_calendar(arima.clean_for_arima(panel)).write.mode("overwrite").parquet(f"{out_dir}/features")
+    clean = spark.read.parquet(f"{out_dir}/features").select(*SERIES_KEYS, "ds", "y")
+    arima.fit_arima(clean, p, d, with_errors=False).write.mode("overwrite").parquet(f"{out_dir}/models")
     models = spark.read.parquet(f"{out_dir}/models")
     fc = arima.forecast_arima(models, horizon, level)
     fc.write.mode("overwrite").parquet(f"{out_dir}/forecasts")
     forecasts = spark.read.parquet(f"{out_dir}/forecasts")
-    hist = profile.history_summary(panel)
+    hist = profile.history_summary(clean)
     fsum = profile.forecast_summary(forecasts, keys=SERIES_KEYS, value="yhat").select(
         *SERIES_KEYS, F.col("horizon"), F.col("first_ds").alias("forecast_first_ds"),
         F.col("last_ds").alias("forecast_last_ds"), F.col("total").alias("forecast_total"),
@@ -39,116 +47,158 @@ def run_forecast_job(panel: DataFrame, out_dir: str, p: int = 5, d: int = 1, hor
     return forecasts
 
 
-def _row_positions(df: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    from pyspark.sql import Window
-    return df.withColumn("step", F.row_number().over(Window.partitionBy(*keys).orderBy("ds")))
+def _blind_forecasts(model: str, train: DataFrame, horizon: int, gbt_params: dict | None = None) -> DataFrame:
+    """``(model, *keys, ds, y_pred)`` for the ``horizon`` days after each series' training rows, from those alone."""
+    if model == "arima":
+        out = arima.forecast_arima(arima.fit_arima(train, with_errors=False), horizon)
+    elif model == "additive":
+        out = additive.forecast_additive(additive.fit_additive(train), horizon)
+    elif model == "gbt":
+        out = gbt.recursive_forecast(gbt.train_forecaster(train, **(gbt_params or {})), train, horizon)
+    else:
+        raise ValueError(f"unknown model {model!r}; expected one of {MODELS}")
+    return out.select(F.lit(model).alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred"))
+
+
+def _shared_pairs(forecasts: DataFrame, test: DataFrame) -> DataFrame:
+    """Forecasts paired with test rows by date, on days that every model with forecasts for the series covers."""
+    pairs = evaluate.align_actuals(forecasts.withColumnRenamed("y_pred", "forecast"), test)
+    by_series = Window.partitionBy(*SERIES_KEYS)
+    in_series = F.size(F.collect_set("model").over(by_series))
+    on_day = F.count("model").over(Window.partitionBy(*SERIES_KEYS, "ds"))
+    return pairs.withColumn("_all", in_series == on_day).where("_all").drop("_all")
 
 
-def holdout_forecasts(panel: DataFrame, test_rows: int = 30, models=("arima", "gbt", "additive"),
-                      gbt_params: dict | None = None) -> tuple[DataFrame, DataFrame]:
-    """Forecasts of each model for each series' last ``test_rows`` rows, and those test rows.
+def _compare(split: DataFrame, models, horizon: int, gbt_params: dict | None) -> DataFrame:
+    split = cut_lineage(split.select(*SERIES_KEYS, "ds", "y", "split"))
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    forecasts = [_blind_forecasts(m, train, horizon, gbt_params) for m in models]
+    return cut_lineage(_shared_pairs(reduce(DataFrame.unionByName, forecasts), test))
 
-    Series are filled forward then backward first. ARIMA is fitted on row
-    order, so its k-th step is paired with the k-th test row; the additive
-    model is evaluated on the test rows' own dates; the trees forecast
-    recursively by calendar day and pair by date. A model that fails on a
-    series simply has no forecast there.
+
+def holdout_comparison(panel: DataFrame, test_rows: int = 30, models=MODELS, gbt_params: dict | None = None) -> DataFrame:
+    """Score the models on each series' last ``test_rows`` rows and rank them by RMSE (1 is best).
+
+    Series are filled first. All models forecast the same days from the training rows alone and are scored on the same
+    rows. A model that fails on a series is left out there and stops nothing.
     """
-    from panelcast.models import additive, gbt
-    from panelcast.operators.splits import split_last_n
-    from panelcast.session import cut_lineage
-    clean = arima.clean_for_arima(panel)
-    split = cut_lineage(split_last_n(clean, test_rows))
-    train = split.where(F.col("split") == "train").select(*SERIES_KEYS, "ds", "y")
-    test = _row_positions(split.where(F.col("split") == "test").select(*SERIES_KEYS, "ds", "y"))
-    parts = []
-    if "arima" in models:
-        fc = arima.forecast_arima(arima.fit_arima(train), test_rows)
-        parts.append(test.join(fc.select(*SERIES_KEYS, "step", "yhat"), [*SERIES_KEYS, "step"])
-                     .select(F.lit("arima").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred")))
-    if "additive" in models:
-        comp = additive.components(additive.fit_additive(train), test.select(*SERIES_KEYS, "ds"))
-        parts.append(comp.select(F.lit("additive").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred")))
-    if "gbt" in models:
-        feats = gbt.forecast_features(train).na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
-        model = gbt.train(feats, gbt.FORECAST_FEATURES, **(gbt_params or {}))
-        fc = gbt.recursive_forecast(model, train, test_rows)
-        parts.append(fc.select(F.lit("gbt").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred")))
-    out = parts[0]
-    for p_ in parts[1:]:
-        out = out.unionByName(p_)
-    return out, test.select(*SERIES_KEYS, "ds", "y")
-
-
-def holdout_comparison(panel: DataFrame, test_rows: int = 30, models=("arima", "gbt", "additive"),
-                       gbt_params: dict | None = None) -> DataFrame:
-    """Score the models on each series' last ``test_rows`` rows and rank them by RMSE (1 is best)."""
-    from panelcast.operators import evaluate
-    fc, test = holdout_forecasts(panel, test_rows, models, gbt_params)
-    pairs = evaluate.align_actuals(fc.withColumnRenamed("y_pred", "forecast"), test)
-    ranked = evaluate.ranked_metrics(pairs)
-    return ranked.select("model", *SERIES_KEYS, "rank", "n_pairs", "mae", "rmse", "mape", "r2",
-                         (F.col("rank") == 1).alias("is_best"))
+    pairs = _compare(splits.split_last_n(arima.clean_for_arima(panel), test_rows), models, test_rows, gbt_params)
+    return evaluate.ranked_metrics(pairs).select("model", *SERIES_KEYS, "rank", "n_pairs", "mae", "rmse", "mape", "r2",
+                                                 (F.col("rank") == 1).alias("is_best"))
 
 
-def ratio_comparison(panel: DataFrame, train_ratio: float = 0.8, gbt_params: dict | None = None) -> DataFrame:
+def ratio_comparison(panel: DataFrame, train_ratio: float = 0.8, horizon: int = 30, one_step: bool = False,
+                     gbt_params: dict | None = None) -> DataFrame:
     """Boosted trees against the additive model on a chronological split: MAE, RMSE and R-squared, unranked.
 
-    The trees score each test row from its actual earlier values (one step
-    ahead); the additive model forecasts the test dates from training data.
+    Both forecast the first ``horizon`` days of the test rows from the training rows alone. With ``one_step`` the trees
+    instead see the true values before each test row, which flatters them, and all test rows are scored.
     """
-    from panelcast.models import additive, gbt
-    from panelcast.operators import evaluate
-    from panelcast.operators.splits import split_by_ratio
-    from panelcast.session import cut_lineage
     clean = arima.clean_for_arima(panel)
-    feats = cut_lineage(split_by_ratio(gbt.forecast_features(clean), train_ratio))
-    complete = feats.na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
-    model = gbt.train(complete.where(F.col("split") == "train"), gbt.FORECAST_FEATURES, **(gbt_params or {}))
-    test = complete.where(F.col("split") == "test")
-    tree = gbt.predict(model, test).select(F.lit("gbt").alias("model"), *SERIES_KEYS, "ds", F.col("y_pred"))
-    train_rows = feats.where(F.col("split") == "train").select(*SERIES_KEYS, "ds", "y")
-    test_rows = feats.where(F.col("split") == "test").select(*SERIES_KEYS, "ds", "y")
-    add = additive.components(additive.fit_additive(train_rows), test_rows.select(*SERIES_KEYS, "ds")).select(
-        F.lit("additive").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred"))
-    pairs = evaluate.align_actuals(tree.unionByName(add).withColumnRenamed("y_pred", "forecast"), test_rows)
+    split = splits.split_by_ratio(clean, train_ratio)
+    if not one_step:
+        pairs = _compare(split, ("gbt", "additive"), horizon, gbt_params)
+    else:
+        split = cut_lineage(split)
+        train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+        tree = gbt.one_step_forecasts(gbt.train_forecaster(train, **(gbt_params or {})), clean).select(
+            F.lit("gbt").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred"))
+        wave = additive.components(additive.fit_additive(train), test.select(*SERIES_KEYS, "ds")).select(
+            F.lit("additive").alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("y_pred"))
+        pairs = _shared_pairs(tree.join(test, [*SERIES_KEYS, "ds"], "left_semi").unionByName(wave), test)
     return evaluate.metrics_by_group(pairs).select("model", *SERIES_KEYS, "n_pairs", "mae", "rmse", "r2")
 
 
+def fit_and_save(panel: DataFrame, model: str, store_root: str, saved_at, metrics: dict | None = None,
+                 config: dict | None = None, gbt_params: dict | None = None) -> None:
+    """Fit one kind of model to every series of a filled panel and save it, replacing an earlier set."""
+    given = dict(metrics=metrics, config=config)
+    if model == "gbt":
+        save_pipeline(gbt.train_forecaster(panel, **(gbt_params or {})), panel.select(*SERIES_KEYS).distinct(),
+                      store_root, model, model, saved_at, **given)
+    else:
+        fits = {"arima": lambda: arima.fit_arima(panel, with_errors=False), "additive": lambda: additive.fit_additive(panel),
+                "sma_7": lambda: moving_average.sma_level(panel, 7)}
+        if model not in fits:
+            raise ValueError(f"unknown model {model!r}; expected 'gbt' or one of {sorted(fits)}")
+        save_models(fits[model](), store_root, model, model, saved_at, **given)
+
+
+def forecast_saved(panel: DataFrame, model: str, store_root: str, horizon: int) -> DataFrame:
+    """``(*keys, step, yhat)`` from a saved model; trees also need the panel as their history."""
+    spark = panel.sparkSession
+    if model == "gbt":
+        out = gbt.recursive_forecast(load_pipeline(spark, store_root, model), panel, horizon)
+    else:
+        saved = load_models(spark, store_root, model)
+        if model == "arima":
+            out = arima.forecast_arima(saved, horizon)
+        elif model == "additive":
+            out = additive.forecast_additive(saved, horizon)
+        else:
+            out = saved.select(*SERIES_KEYS, "yhat", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+    return out.select(*SERIES_KEYS, "step", "yhat")
+
+
 def train_and_register(panel: DataFrame, store_root: str, saved_at, model: str = "arima", test_rows: int = 30,
-                       order=(5, 1)) -> DataFrame:
-    """Build the model feature table (warm-up rows dropped), hold out the last ``test_rows`` rows, fit
-    ``model`` ('arima' or 'additive') per series, score it, and save it with horizon and sample counts.
+                       gbt_params: dict | None = None) -> DataFrame:
+    """Clean the series, hold out the last ``test_rows`` rows, fit ``model`` once to the rest, save it and score it.
 
-    Returns one registry row per series: status, training and test rows,
-    horizon and the rounded test metrics. The model table saved under
-    ``store_root/model`` carries the same columns next to the coefficients.
+    Returns one row per series: training and test rows, horizon and the rounded test metrics, which are null
+    where the series could not be fitted. The saved set carries the pooled metrics and the settings.
     """
-    from panelcast.models import additive
-    from panelcast.operators import evaluate, windows
-    from panelcast.operators.splits import split_last_n
-    from panelcast.store.models import save_models
-    feats = windows.ml_feature_set(panel).select(*SERIES_KEYS, "ds", "y")
-    split = split_last_n(feats, test_rows)
-    train = split.where(F.col("split") == "train").select(*SERIES_KEYS, "ds", "y")
-    test = _row_positions(split.where(F.col("split") == "test").select(*SERIES_KEYS, "ds", "y"))
-    if model == "arima":
-        fitted = arima.fit_arima(train, *order)
-        fc = arima.forecast_arima(fitted, test_rows)
-        pred = test.join(fc.select(*SERIES_KEYS, "step", "yhat"), [*SERIES_KEYS, "step"])
-    elif model == "additive":
-        fitted = additive.fit_additive(train)
-        pred = additive.components(fitted, test.select(*SERIES_KEYS, "ds"))
-    else:
-        raise ValueError(f"unknown model {model!r}; expected 'arima' or 'additive'")
-    pairs = pred.select(F.lit(model).alias("model"), *SERIES_KEYS, "ds", F.col("yhat").alias("forecast"))
-    metrics = evaluate.forecast_metrics(evaluate.align_actuals(pairs, test)).drop("model")
+    split = cut_lineage(splits.split_last_n(arima.clean_for_arima(panel), test_rows).select(*SERIES_KEYS, "ds", "y", "split"))
+    train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    config = {"test_rows": test_rows}
+    fit_and_save(train, model, store_root, saved_at, config=config, gbt_params=gbt_params)
+    last = train.groupBy(*SERIES_KEYS).agg(F.max("ds").alias("last_ds"))
+    forecasts = forecast_saved(train, model, store_root, test_rows).join(last, list(SERIES_KEYS)).select(
+        F.lit(model).alias("model"), *SERIES_KEYS, F.date_add("last_ds", F.col("step")).alias("ds"),
+        F.col("yhat").alias("forecast"))
+    metrics = evaluate.forecast_metrics(evaluate.align_actuals(forecasts, test)).drop("model")
     counts = split.groupBy(*SERIES_KEYS).agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
-    registry = (fitted.select(*SERIES_KEYS, "status").join(counts, list(SERIES_KEYS))
-                .join(metrics, list(SERIES_KEYS), "left")
-                .withColumn("model", F.lit(model)).withColumn("horizon", F.lit(test_rows)))
-    save_models(fitted.join(registry.drop("status"), list(SERIES_KEYS), "left"), store_root, model, model,
-                saved_at, config={"test_rows": test_rows, "order": str(order)})
-    return registry.select("model", *SERIES_KEYS, "status", "n_train", "n_test", "horizon", "n_pairs", "mae",
-                           "rmse", "mape", "mape_value", "r2")
+    registry = counts.join(metrics, list(SERIES_KEYS), "left").withColumns(
+        {"model": F.lit(model), "horizon": F.lit(test_rows)}).select(
+        "model", *SERIES_KEYS, F.when(F.col("n_pairs") > 0, "ok").otherwise("failed").alias("status"), "n_train",
+        "n_test", "horizon", "n_pairs", "mae", "rmse", "mape", "mape_value", "r2")
+    return write_table(registry, f"{store_root}/{model}/registry")
+
+
+def forecast_champions(panel: DataFrame, champions: DataFrame, store_root: str, saved_at, horizon: int = 30) -> DataFrame:
+    """Refit each series' champion on its whole filled history, save it, and forecast from what is loaded back.
+
+    ``champions`` has a row per series with its ``model`` and metrics. An earlier run's models are replaced. Returns
+    ``(*keys, model, step, ds, yhat)`` for every champion and step; yhat is null where the model could not be fitted.
+    """
+    champions = cut_lineage(champions)
+    last = panel.groupBy(*SERIES_KEYS).agg(F.max("ds").alias("last_ds"))
+    filled = cut_lineage(fill_target(panel, "ffill").where(F.col("y").isNotNull()).select(*SERIES_KEYS, "ds", "y"))
+    pooled = champions.groupBy("model").agg(*[F.avg(m).alias(m) for m in ("mae", "rmse")]).orderBy("model").collect()
+    forecasts = []
+    for row in pooled:
+        own = filled.join(champions.where(F.col("model") == row["model"]).select(*SERIES_KEYS), list(SERIES_KEYS), "left_semi")
+        fit_and_save(own, row["model"], store_root, saved_at, {m: row[m] for m in ("mae", "rmse") if row[m] is not None})
+        forecasts.append(forecast_saved(own, row["model"], store_root, horizon))
+    grid = champions.select(*SERIES_KEYS, "model", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")).join(
+        last, list(SERIES_KEYS)).withColumn("ds", F.date_add("last_ds", F.col("step")))
+    if not forecasts:
+        return grid.select(*SERIES_KEYS, "model", "step", "ds", F.lit(None).cast("double").alias("yhat"))
+    return grid.join(reduce(DataFrame.unionByName, forecasts), [*SERIES_KEYS, "step"], "left").select(
+        *SERIES_KEYS, "model", "step", "ds", "yhat")
+
+
+def forecast_by_level(panel: DataFrame, horizon: int = 30, order=(1, 1, 1), level: float = 0.95) -> DataFrame:
+    """Forecast total sales, every store's and every product's with ARIMA of ``order``, with bounds and coefficients.
+
+    One row per ``level`` ('total' with id 0, 'store' or 'product'), ``id`` and step. Series that are constant, too short
+    or without values are left out. The daily sums of all three levels come from one pass over the panel.
+    """
+    sums = panel.groupingSets([["ds"], ["ds", "store_id"], ["ds", "product_id"]], "ds", "store_id", "product_id").agg(
+        F.sum("y").alias("y"), F.grouping("store_id").alias("no_store"), F.grouping("product_id").alias("no_product"))
+    name = F.when(F.col("no_store") == 0, "store").when(F.col("no_product") == 0, "product").otherwise("total")
+    number = F.when(F.col("no_store") == 0, F.col("store_id")).when(F.col("no_product") == 0, F.col("product_id")).otherwise(0)
+    series, keys = sums.select(name.alias("level"), number.cast("long").alias("id"), "ds", "y"), ("level", "id")
+    models = cut_lineage(arima.fit_arima(arima.clean_for_arima(series, keys), *order, keys=keys, with_errors=False))
+    terms = models.select(*keys, F.col("ar")[0].alias("ar"), F.col("ma")[0].alias("ma"), "sigma2", "loglik")
+    return arima.forecast_arima(models, horizon, level, keys).join(terms, list(keys))

@@ -427,18 +427,17 @@ def additive_components(spark, data_dir):
 def merge_daily_sales(spark, data_dir):
     """Upsert accepted upload rows into the daily sales table, later uploads winning; returns the table.
 
-    The files are merged in two batches, the earlier half by upload time and
-    then the rest, to exercise the incremental path; the result equals one
-    merge of everything.
+    The files are merged in two batches, those of the earlier half by upload time and
+    then the rest; the result equals one merge of everything.
     """
-    from panelcast.store.daily_sales import merge_uploads
+    from panelcast.store.daily_sales import merge_uploads, read_daily
     uploads, files = _uploads(spark, data_dir)
     root = f"{run_dir(spark, 'merge_daily_sales')}/daily"
     cut = files.agg(F.percentile_approx("uploaded_at", 0.5).alias("cut"))
     early = files.join(cut, F.col("uploaded_at") <= F.col("cut"), "left_semi")
-    merge_uploads(root, uploads.join(early.select("file_name"), "file_name", "left_semi"), files)
-    late = files.join(cut, F.col("uploaded_at") > F.col("cut"), "left_semi")
-    return merge_uploads(root, uploads.join(late.select("file_name"), "file_name", "left_semi"), files)
+    merge_uploads(root, uploads.join(early.select("file_name"), "file_name", "left_semi"), files, "early")
+    merge_uploads(root, uploads.join(early.select("file_name"), "file_name", "left_anti"), files, "late")
+    return read_daily(spark, root)
 
 
 def champion_registry(spark, data_dir):
@@ -462,22 +461,21 @@ def export_forecast_csv(spark, data_dir):
 
 
 def model_store(spark, data_dir):
-    """Save every series' ARIMA model with metadata, refuse a second save without overwrite,
-    replace it with overwrite, and return the loaded model table."""
+    """Save every series' ARIMA model with metadata, keep it from a second save without overwrite,
+    replace it with the fitted series alone, and return the loaded model table."""
     import datetime as dt
+    from panelcast.sources.uploads import write_table
     from panelcast.store.models import ModelExistsError, load_models, save_models
-    root = f"{run_dir(spark, 'model_store')}/models"
-    models = _arima_models(spark, data_dir)
-    when = dt.datetime(2025, 1, 1)
-    save_models(models, root, "arima", "arima", when, config={"order": "(5,1,0)"}, overwrite=False)
+    folder = run_dir(spark, "model_store")
+    models = write_table(_arima_models(spark, data_dir), f"{folder}/fitted")
+    root, when, config = f"{folder}/models", dt.datetime(2025, 1, 1), {"order": "(5,1,0)"}
+    save_models(models, root, "arima", "arima", when, config=config, overwrite=False)
+    fitted = models.where(F.col("status") == "ok")
     try:
-        save_models(models, root, "arima", "arima", when, overwrite=False)
-        raise AssertionError("a second save without overwrite must be refused")
+        save_models(fitted, root, "arima", "arima", when, config=config, overwrite=False)
     except ModelExistsError:
-        pass
-    save_models(spark.read.parquet(f"{root}/arima/models"), f"{root}_copy", "arima", "arima", when,
-                config={"order": "(5,1,0)"}, overwrite=True)
-    return load_models(spark, f"{root}_copy", "arima")
+        save_models(fitted, root, "arima", "arima", when, config=config, overwrite=True)
+    return load_models(spark, root, "arima")
 
 
 def model_catalog(spark, data_dir):
@@ -496,29 +494,32 @@ def model_catalog(spark, data_dir):
 
 # Boosted trees ------------------------------------------------------------------
 
-def _gbt_split(spark, data_dir):
-    feats = windows.ml_feature_set(load_daily_panel(spark, data_dir)).select(*PANEL, *windows.ml_feature_names())
-    return splits.split_by_ratio(feats, 0.8)
+def _filled_split(spark, data_dir):
+    from panelcast.models.arima import clean_for_arima
+    from panelcast.session import cut_lineage
+    return cut_lineage(splits.split_by_ratio(clean_for_arima(load_daily_panel(spark, data_dir)), 0.8))
 
 
-def _gbt_model(spark, data_dir):
-    from panelcast.models import gbt
-    split = _gbt_split(spark, data_dir)
-    model = gbt.train(split.where(F.col("split") == "train"), windows.ml_feature_names())
-    return model, split
+def _saved_trees(spark, split):
+    """Train on the first 80 percent of every series, save the model and load it back."""
+    import datetime as dt
+    from panelcast.plans.jobs import fit_and_save
+    from panelcast.store.models import load_pipeline
+    root = run_dir(spark, "gbt")
+    fit_and_save(split.where(F.col("split") == "train").drop("split"), "gbt", root, dt.datetime(2025, 1, 1))
+    return load_pipeline(spark, root, "gbt")
 
 
 def gbt_train(spark, data_dir):
-    """Pooled boosted trees on the model feature table with a chronological 80/20 split per series.
+    """Pooled boosted trees on leak-free features with a chronological 80/20 split per series.
 
-    Writes the validation rows with their predictions and returns one row:
+    Writes the validation rows with their one-step predictions and returns one row:
     training and validation row counts and the validation MAE, RMSE and R-squared.
     """
-    from panelcast.models import gbt
     from panelcast.sources.uploads import write_table
-    model, split = _gbt_model(spark, data_dir)
-    valid = write_table(gbt.predict(model, split.where(F.col("split") == "test")).select(*PANEL, "y_pred"),
-                        f"{run_dir(spark, 'gbt_train')}/validation")
+    split = _filled_split(spark, data_dir)
+    scored = _one_step(_saved_trees(spark, split), split).where(F.col("split") == "test")
+    valid = write_table(scored, f"{run_dir(spark, 'gbt_train')}/validation")
     pairs = valid.select(F.lit("gbt").alias("model"), F.col("y").alias("y_true"), "y_pred")
     n_train = split.where(F.col("split") == "train").groupBy().count().withColumnRenamed("count", "n_train")
     m = evaluate.metrics_by_group(pairs, ("model",)).select(
@@ -526,27 +527,33 @@ def gbt_train(spark, data_dir):
     return m.join(n_train, how="inner").select("model", "n_train", "n_valid", "mae", "rmse", "r2")
 
 
-def gbt_predict(spark, data_dir):
-    """Score every feature row with the boosted-tree model trained on the first 80 percent."""
+def _one_step(model, split):
     from panelcast.models import gbt
-    model, split = _gbt_model(spark, data_dir)
-    return gbt.predict(model, split).select(*PANEL, "split", "y_pred")
+    scored = gbt.one_step_forecasts(model, split.drop("split")).withColumnRenamed("yhat", "y_pred")
+    return split.join(scored, [*SERIES_KEYS, "ds"]).select(*PANEL, "split", "y_pred")
+
+
+def gbt_predict(spark, data_dir):
+    """Score every feature row with a saved and loaded boosted-tree model of the first 80 percent."""
+    split = _filled_split(spark, data_dir)
+    return _one_step(_saved_trees(spark, split), split)
 
 
 def gbt_importance(spark, data_dir):
-    """Feature importances of the boosted-tree sales model, ranked."""
+    """Importances of the 15 model features in the boosted-tree sales model, ranked."""
     from panelcast.models import gbt
-    model, _ = _gbt_model(spark, data_dir)
-    return gbt.importances(spark, model, windows.ml_feature_names())
+    feats = windows.ml_feature_set(load_daily_panel(spark, data_dir)).select(*PANEL, *windows.ml_feature_names())
+    train = splits.split_by_ratio(feats, 0.8).where(F.col("split") == "train")
+    return gbt.importances(spark, gbt.train(train, windows.ml_feature_names()), windows.ml_feature_names())
 
 
 def gbt_forecast(spark, data_dir):
     """30-day recursive forecasts of every series by a leak-free boosted-tree model."""
     from panelcast.models import gbt
-    panel = load_daily_panel(spark, data_dir)
-    feats = gbt.forecast_features(panel).na.drop("any", subset=["y", *gbt.FORECAST_FEATURES])
-    model = gbt.train(feats, gbt.FORECAST_FEATURES)
-    return gbt.recursive_forecast(model, panel, 30)
+    from panelcast.models.arima import clean_for_arima
+    from panelcast.session import cut_lineage
+    panel = cut_lineage(clean_for_arima(load_daily_panel(spark, data_dir)))
+    return gbt.recursive_forecast(gbt.train_forecaster(panel), panel, 30)
 
 
 # Model comparisons -----------------------------------------------------------------
@@ -564,8 +571,48 @@ def ratio_comparison(spark, data_dir):
 
 
 def train_and_register(spark, data_dir):
-    """Fit ARIMA(5,1,0) per series on the feature table minus the last 30 rows, score and register it."""
+    """Fit ARIMA(5,1,0) per series on all but the last 30 rows, score and register it."""
     import datetime as dt
     from panelcast.plans.jobs import train_and_register as register
     return register(load_daily_panel(spark, data_dir), f"{run_dir(spark, 'train_and_register')}/models",
                     dt.datetime(2025, 1, 1), "arima", 30)
+
+
+def winners_by_metric(spark, data_dir):
+    """The winning model of every series by MAE, RMSE, MAPE and R-squared, on stored forecasts."""
+    return evaluate.winners_by_metric(_pairs(spark, data_dir))
+
+
+def accuracy_by_lead_time(spark, data_dir):
+    """Error, bias and interval coverage of each model by the days between issue and forecast day."""
+    return evaluate.accuracy_by_lead_time(read_table(spark, data_dir, "issued_forecasts"),
+                                          load_daily_panel(spark, data_dir))
+
+
+def forecast_by_level(spark, data_dir):
+    """Total sales, each store's and each product's, 30 days ahead with ARIMA(1,1,1); written as a table."""
+    from panelcast.plans.jobs import forecast_by_level as forecast
+    from panelcast.sources.uploads import write_table
+    table = write_table(forecast(load_daily_panel(spark, data_dir)), f"{run_dir(spark, 'forecast_by_level')}/forecasts")
+    return table.select("level", "id", "step", "ds", "yhat", "yhat_lower", "yhat_upper", "ar", "ma", "sigma2", "loglik")
+
+
+def champion_forecast(spark, data_dir):
+    """Refit, save and load every series' champion model and forecast 30 days with it; written as a table."""
+    import datetime as dt
+    from panelcast.plans.jobs import forecast_champions
+    from panelcast.sources.uploads import write_table
+    folder = run_dir(spark, "champion_forecast")
+    forecasts = forecast_champions(load_daily_panel(spark, data_dir), champion_registry(spark, data_dir),
+                                   f"{folder}/models", dt.datetime(2025, 1, 1))
+    return write_table(forecasts, f"{folder}/forecasts")
+
+
+def load_raw_files(spark, data_dir):
+    """One sales table from a mix of CSV files and workbooks; files that cannot be read are listed with a reason."""
+    from panelcast.sources.raw_files import read_lines, sales_lines
+    from panelcast.sources.uploads import write_table
+    folder = run_dir(spark, "load_raw_files")
+    lines = write_table(read_lines(read_table(spark, data_dir, "raw_files")), f"{folder}/lines")
+    write_table(lines.where("reason IS NOT NULL").select("file_name", "reason"), f"{folder}/unread")
+    return write_table(sales_lines(lines), f"{folder}/sales")

@@ -473,6 +473,30 @@ mm AS (SELECT store_id, product_id, model, count(*) AS n_pairs, avg(abs(e)) AS m
 SELECT *, CAST(row_number() OVER (PARTITION BY store_id, product_id ORDER BY rmse, model) AS INTEGER) AS rank FROM mm"""
 
 # Query name -> reference SQL.
+WINNERS_BY_METRIC_SQL = f"""
+WITH scores AS (
+  SELECT store_id, product_id, model, unnest(['mae', 'rmse', 'mape_value', 'r2']) AS metric,
+         unnest([mae, rmse, mape_value, r2]) AS score FROM ({FORECAST_METRICS_SQL})),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_id, product_id, metric
+                               ORDER BY CASE WHEN metric = 'r2' THEN -score ELSE score END, model) AS rn
+  FROM scores WHERE score IS NOT NULL)
+SELECT store_id, product_id, metric, model, score FROM ranked WHERE rn = 1"""
+
+ACCURACY_BY_LEAD_TIME_SQL = f"""
+WITH {PANEL_CTE}
+SELECT model, date_diff('day', CAST(issued_at AS DATE), ds) AS lead_days, count(*) AS n_pairs,
+       avg(abs(forecast - y)) AS mae, avg(forecast - y) AS bias,
+       count(*) FILTER (lower_ci IS NOT NULL AND upper_ci IS NOT NULL) AS n_bounded,
+       avg(CASE WHEN lower_ci IS NULL OR upper_ci IS NULL THEN NULL
+                WHEN lower_ci <= y AND y <= upper_ci THEN 1.0 ELSE 0.0 END) AS coverage
+FROM issued_forecasts JOIN panel USING (store_id, product_id, ds)
+WHERE forecast IS NOT NULL AND y IS NOT NULL GROUP BY ALL"""
+
+CALENDAR_BASIC_SQL = f"""
+WITH {PANEL_CTE}
+SELECT store_id, product_id, ds, y, year(ds) AS year, month(ds) AS month, isodow(ds) - 1 AS day_of_week FROM panel"""
+
 REFERENCE_SQL = {
     "upload_file_audit": UPLOAD_FILE_AUDIT_SQL,
     "ingest_sales_uploads": INGEST_SALES_UPLOADS_SQL,
@@ -536,4 +560,7 @@ REFERENCE_SQL = {
     "forecast_ema": FORECAST_EMA_SQL,
     "store_sales_forecast": STORE_SALES_FORECAST_SQL,
     "moving_average_backtest": MOVING_AVERAGE_BACKTEST_SQL,
+    "winners_by_metric": WINNERS_BY_METRIC_SQL,
+    "accuracy_by_lead_time": ACCURACY_BY_LEAD_TIME_SQL,
+    "calendar_basic": CALENDAR_BASIC_SQL,
 }

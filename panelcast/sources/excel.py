@@ -11,6 +11,7 @@ instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
@@ -33,9 +34,31 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Cell styles that show a number as a date: built-in formats and those whose code names a day, month or year."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    # 14 to 22 are the built-in date formats.
+    dates = {str(i) for i in range(14, 23)}
+    for custom in root.iterfind("m:numFmts/m:numFmt", NS):
+        code = re.sub(r'"[^"]*"|\\[.*?\\]|\\\\.', "", custom.get("formatCode", ""))
+        if re.search("[dy]|mmm", code, re.I):
+            dates.add(custom.get("numFmtId"))
+    return {i for i, style in enumerate(root.iterfind("m:cellXfs/m:xf", NS)) if style.get("numFmtId") in dates}
+
+
+def cell_text(value) -> str | None:
+    """A cell as text; dates in ISO form, with the time only when there is one."""
+    if isinstance(value, dt.datetime):
+        return value.date().isoformat() if value.time() == dt.time() else value.isoformat(" ")
+    return value
+
+
 def read_workbook(data: bytes):
-    """Yield ``(sheet_name, rows)`` with rows as lists of cell texts (None for empty cells)."""
+    """Yield ``(sheet_name, rows)`` with rows as lists of cells: text, a datetime for date cells, None for empty ones."""
     zf = zipfile.ZipFile(io.BytesIO(data))
+    date_styles = _date_styles(zf)
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
@@ -44,6 +67,9 @@ def read_workbook(data: bytes):
     rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
     targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", NS)}
     book = ET.fromstring(zf.read("xl/workbook.xml"))
+    settings = book.find("m:workbookPr", NS)
+    since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
+    start = dt.datetime(1904, 1, 1) if since_1904 else dt.datetime(1899, 12, 30)
     for sheet in book.find("m:sheets", NS).findall("m:sheet", NS):
         target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
         path = target if target.startswith("xl/") else f"xl/{target}"
@@ -60,6 +86,8 @@ def read_workbook(data: bytes):
                     value = None if v is None else v.text
                     if kind == "s" and value is not None:
                         value = shared[int(value)]
+                    elif kind in (None, "n") and value is not None and int(c.get("s", 0)) in date_styles:
+                        value = start + dt.timedelta(seconds=round(float(value) * 86_400))
                 cells[_col_index(c.get("r"))] = value
             width = max(cells) + 1 if cells else 0
             rows.append([cells.get(i) for i in range(width)])
@@ -69,20 +97,20 @@ def read_workbook(data: bytes):
 def _decoder(columns: list[str]):
     def decode(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
+                out = []
                 for sheet, rows in read_workbook(bytes(content)):
                     if not rows:
                         continue
-                    header = [(h or "").strip() for h in rows[0]]
+                    header = [(cell_text(h) or "").strip() for h in rows[0]]
                     pos = {h: i for i, h in enumerate(header)}
                     for n, row in enumerate(rows[1:], start=1):
                         rec = {"path": path, "sheet": sheet, "row_no": n}
                         for c in columns:
                             i = pos.get(c)
-                            rec[c] = row[i] if i is not None and i < len(row) else None
+                            rec[c] = cell_text(row[i]) if i is not None and i < len(row) else None
                         out.append(rec)
-            yield pd.DataFrame(out, columns=["path", "sheet", "row_no", *columns])
+                yield pd.DataFrame(out, columns=["path", "sheet", "row_no", *columns])
     return decode
 
 

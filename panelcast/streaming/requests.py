@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.scoring import score_horizons
+from panelcast.session import cut_lineage
 from panelcast.sources.tables import SCHEMAS
 
 ANSWER_SCHEMA = ("request_id BIGINT, step INT, ds DATE, prediction DOUBLE, lower DOUBLE, upper DOUBLE, "
@@ -20,6 +21,8 @@ ANSWER_SCHEMA = ("request_id BIGINT, step INT, ds DATE, prediction DOUBLE, lower
 
 def start(spark: SparkSession, landing_dir: str, served: DataFrame, answers_dir: str, checkpoint_dir: str,
           files_per_batch: int = 4, available_now: bool = True):
+    # Reduced once, not in every micro-batch.
+    served = cut_lineage(served)
     stream = (spark.readStream.schema(SCHEMAS["forecast_requests"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing_dir))
 

@@ -30,14 +30,14 @@ def _brute_loglik(x, phi, s2):
 
 def test_exact_likelihood_equals_full_covariance_density():
     x = _ar_series([0.5, -0.3], 120, 1.5, 1)
-    phi, s2, ll = arima.fit_ar_exact(x, 2)
+    phi, s2, ll, _ = arima.fit_ar_exact(x, 2)
     assert ll == pytest.approx(_brute_loglik(x, phi, s2), rel=1e-9)
 
 
 def test_fit_is_a_maximum_and_recovers_planted_coefficients():
     phi_true = [0.5, -0.2, 0.1, 0.05, -0.1]
     x = _ar_series(phi_true, 800, 2.0, 3)
-    phi, s2, ll = arima.fit_ar_exact(x, 5)
+    phi, s2, ll, _ = arima.fit_ar_exact(x, 5)
     assert np.max(np.abs(phi - phi_true)) < 0.1
     assert s2 == pytest.approx(4.0, rel=0.15)
     rng = np.random.RandomState(0)
