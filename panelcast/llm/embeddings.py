@@ -109,9 +109,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
-    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    sound = F.coalesce(F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0) & ~F.exists("vector", bad),
-                       F.lit(False))
+    unusable = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    sound = F.coalesce(F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0) & ~unusable, F.lit(False))
     key = F.when(sound, F.xxhash64("vector"))
     rows = rows.withColumn("key", key)
     classes = cut_lineage(rows.where("key IS NOT NULL").groupBy("label", "key", "vector").agg(

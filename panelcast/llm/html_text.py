@@ -113,7 +113,7 @@ def page_blocks(html: str) -> list[Block]:
                         break
                     if above[i][0] in HOLDERS:
                         break
-            names = " ".join("".join(found) for found in NAMES.findall(attributes)) if "=" in attributes else ""
+            names = " ".join("".join(value) for value in NAMES.findall(attributes)) if "=" in attributes else ""
             above.append((tag, f"{tag} {names.lower()}", match.start() + 1))
     end_block()
     return found

@@ -7,7 +7,7 @@ against them, to hosts that link to blocked ones. A page that no rule fits gets
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.session import cut_lineage
@@ -58,8 +58,8 @@ def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
 
     ``seeds`` has ``host``, ``trusted`` and ``blocked``, each 0 to 1.
     """
-    out = F.sum("n").over(_by("src"))
-    back = F.sum("n").over(_by("dst"))
+    out = F.sum("n").over(Window.partitionBy("src"))
+    back = F.sum("n").over(Window.partitionBy("dst"))
     edges = cut_lineage(links.select(F.lit("trust").alias("kind"), "src", "dst", (F.col("n") / out).alias("share")).union(
         links.select(F.lit("distrust"), "dst", "src", F.col("n") / back)))
     start = cut_lineage(seeds.select("host", F.explode(F.create_map(
@@ -72,14 +72,9 @@ def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
             F.sum("score").alias("score"))
         if i % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1:
             scores = cut_lineage(scores)
-    of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
-    return scores.groupBy("host").agg(of("trust"), of("distrust"))
-
-
-def _by(column: str):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(column)
+    return scores.groupBy("host").agg(*[
+        F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
+        for kind in ("trust", "distrust")])
 
 
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
@@ -103,8 +98,9 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "p
     judged = own.select("id", "host", "path").join(by_host, "host", "left").withColumn("first", first).select(
         "id", "host", "path", F.col("first.rule").alias("rule"), F.col("first.verdict").alias("ruled"))
     judged = cut_lineage(judged)
-    share = lambda v: F.avg(F.when(F.col("ruled") == v, 1.0).otherwise(0.0))
-    seeds = judged.where("host != ''").groupBy("host").agg(share("allow").alias("trusted"), share("block").alias("blocked"))
+    seeds = judged.where("host != ''").groupBy("host").agg(*[
+        F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0)).alias(name)
+        for verdict, name in (("allow", "trusted"), ("block", "blocked"))])
     scores = spread_scores(host_links(own), seeds)
     blocked = scores.where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= block_score)).select(
         F.col("host").alias("blocked_host"))

@@ -209,7 +209,9 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
 
 def archived_pages(records: DataFrame) -> DataFrame:
     """Sound records of written pages: ``page_id``, payload size and digest, type, and for revisits ``refers_to``."""
-    page = lambda c: F.nullif(F.substring_index(c, ":", -1), F.lit("")).cast("long")
+    def page(urn: str) -> Column:
+        return F.nullif(F.substring_index(urn, ":", -1), F.lit("")).cast("long")
+
     return records.where("problem IS NULL").select(
-        page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        page(F.col("refers_to")).alias("refers_to"))
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))

@@ -21,7 +21,7 @@ def test_labeller_on_layouts_it_has_not_seen():
     assert right / blocks > 0.99
 
 
-def test_gradient_of_the_network():
+def test_a_page_is_judged_alike_alone_and_beside_others():
     draw = np.random.default_rng(0)
     model = BlockLabeller()
     width = model.weights["ahead_inputs"].shape[0]
