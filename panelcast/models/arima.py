@@ -402,7 +402,7 @@ def fit_arima(panel: DataFrame, p: int = 5, d: int = 1, q: int = 0, keys=SERIES_
         if len(y) < MIN_ROWS or np.isnan(y).any():
             return {**base, "error": f"needs {MIN_ROWS} rows without gaps"}
         x = np.diff(y, n=d) if d else y
-        if len(x) <= 2 * max(p, q) + 1:
+        if len(x) <= (2 * max(p, q) if q else p) + 1:
             return {**base, "error": "series too short for the order"}
         if not np.any(x):
             return {**base, "error": "zero innovation variance"}

@@ -95,6 +95,13 @@ def test_planted_moving_average_model_by_level(spark):
     assert (found["yhat_lower"] < found["yhat"]).all() and (found["yhat"] < found["yhat_upper"]).all()
 
 
+def test_ten_rows_are_enough_for_five_lags(spark):
+    values = [3.0, 5.0, 4.0, 7.0, 6.0, 9.0, 5.0, 8.0, 7.0, 6.0]
+    rows = rows_of(1, 1, values) + rows_of(2, 1, values[:9]) + rows_of(3, 1, [4.0] * 12)
+    fitted = arima.fit_arima(spark.createDataFrame(rows, "store_id long, product_id long, ds date, y double"))
+    assert {r["store_id"]: r["status"] for r in fitted.collect()} == {1: "ok", 2: "failed", 3: "failed"}
+
+
 def test_models_per_store_and_in_total(panel):
     total = panel.groupBy("ds").agg(F.sum("y").alias("y")).where("y IS NOT NULL")
     assert adf.adf_test(total, keys=()).first()["status"] == "ok"
