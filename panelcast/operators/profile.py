@@ -1,13 +1,14 @@
 """Profiles and summaries of tables, series and forecasts.
 
-Everything here is one aggregate (plus, for filled summaries, one window on
+Nearly everything here is one aggregate (plus, for filled summaries, one window on
 the same partitioning). Column-wise profiles are computed in a single pass
-and turned into one row per column with ``stack``.
+and turned into one row per column with ``stack``; exact quartiles of whole
+columns take a distributed sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, DoubleType, FloatType
 
@@ -15,6 +16,7 @@ from panelcast import SERIES_KEYS
 from panelcast.functions.dates import CALENDAR_COLUMNS, calendar_columns, month_short_name, weekday_name
 from panelcast.functions.numeric import nan_to_null
 from panelcast.operators.fill import fill_target
+from panelcast.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -50,49 +52,51 @@ def table_profile(df: DataFrame) -> DataFrame:
     return meta.join(long, "column").select("position", "column", "type", "n_rows", "n_nulls")
 
 
-def _numeric_stats(df: DataFrame, names, prefix_cols=()):
-    aggs = []
-    for i, c in enumerate(names):
-        v = F.col(c)
-        aggs += [
-            F.count(v).cast("bigint").alias(f"count__{i}"),
-            F.avg(v).alias(f"mean__{i}"),
-            F.stddev_samp(v).alias(f"std__{i}"),
-            F.min(v).cast("double").alias(f"min__{i}"),
-            F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES])).alias(f"q__{i}"),
-            F.max(v).cast("double").alias(f"max__{i}"),
-        ]
-    return aggs
+def exact_quartiles(values: DataFrame) -> DataFrame:
+    """``column``, ``q25``, ``q50`` and ``q75`` of all ``v`` of each ``column``, interpolated linearly.
 
-
-def describe_columns(df: DataFrame, names=None, extra=None) -> DataFrame:
-    """Count, mean, sample deviation, min, linear-interpolated quartiles and max of numeric columns.
-
-    NaN counts as null and nulls are ignored. ``extra`` maps an output field
-    to a per-column aggregate factory, e.g. a distinct count.
+    Values are counted and sorted into ranges. Running totals of the ranges tell which of them hold the wanted
+    positions, and only those ranges are looked at value by value, so no task sees a whole column.
     """
-    if names is None:
-        names = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
-    clean = df.select(*[nan_to_null(c).alias(c) if isinstance(df.schema[c].dataType, (DoubleType, FloatType))
-                        else F.col(c).cast("double").alias(c) for c in names])
-    aggs = _numeric_stats(clean, names)
-    extra = extra or {}
-    for field, factory in extra.items():
-        aggs += [factory(F.col(c)).alias(f"{field}__{i}") for i, c in enumerate(names)]
-    wide = clean.agg(*aggs)
-    flat = []
-    for i, _ in enumerate(names):
-        flat += [F.col(f"count__{i}"), F.col(f"mean__{i}"), F.col(f"std__{i}"), F.col(f"min__{i}"),
-                 F.col(f"q__{i}")[0].alias(f"q25__{i}"), F.col(f"q__{i}")[1].alias(f"q50__{i}"),
-                 F.col(f"q__{i}")[2].alias(f"q75__{i}"), F.col(f"max__{i}")]
-        flat += [F.col(f"{field}__{i}") for field in extra]
-    fields = ["count", "mean", "std", "min", "q25", "q50", "q75", "max", *extra]
-    return wide.select(*flat).selectExpr(_stack(names, fields))
+    counted = cut_lineage(values.groupBy("column", "v").agg(F.count(F.lit(1)).alias("n"))
+                          .repartitionByRange("column", "v").withColumn("range", F.spark_partition_id()))
+    upto = F.sum("n").over(Window.partitionBy("column").orderBy("range"))
+    ranges = counted.groupBy("column", "range").agg(F.sum("n").alias("n")).select(
+        "column", "range", (upto - F.col("n")).alias("ahead"), upto.alias("upto"),
+        F.sum("n").over(Window.partitionBy("column")).alias("total"))
+    at = [F.lit(p) * (F.col("total") - 1) for p in QUARTILES]
+    wanted = [end(position).cast("bigint") for position in at for end in (F.floor, F.ceil)]
+    held = ranges.withColumn("wanted", F.array_distinct(F.array(*wanted))).where(
+        F.exists("wanted", lambda i: (i >= F.col("ahead")) & (i < F.col("upto")))).drop("upto")
+    last = F.col("ahead") + F.sum("n").over(Window.partitionBy("column", "range").orderBy("v"))
+    found = counted.join(held, ["column", "range"]).select(
+        "column", "v", "total", "wanted", last.alias("upto"), (last - F.col("n")).alias("ahead")).select(
+        "column", "v", "total", F.explode(F.filter(
+            "wanted", lambda i: (i >= F.col("ahead")) & (i < F.col("upto")))).alias("i"))
+
+    def value(position):
+        return F.max(F.when(F.col("i") == position, F.col("v")))
+
+    return found.groupBy("column", "total").agg(*[
+        F.when(F.floor(p) == F.ceil(p), value(F.floor(p))).otherwise(
+            (F.ceil(p) - p) * value(F.floor(p)) + (p - F.floor(p)) * value(F.ceil(p))).alias(name)
+        for p, name in zip(at, ("q25", "q50", "q75"))]).drop("total")
 
 
 def describe_table(df: DataFrame) -> DataFrame:
-    """Describe every numeric column of ``df``; see :func:`describe_columns`."""
-    return describe_columns(df)
+    """Count, mean, sample deviation, min, linear-interpolated quartiles and max of every numeric column.
+
+    NaN counts as null and nulls are ignored; a column without any value has count 0 and nulls.
+    """
+    names = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
+    clean = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in names])
+    stats = {"count": F.count, "mean": F.avg, "std": F.stddev_samp, "min": F.min, "max": F.max}
+    wide = clean.agg(*[stat(c).alias(f"{field}__{i}") for i, c in enumerate(names) for field, stat in stats.items()])
+    values = clean.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).alias("v")) for c in names])).alias("f")).select("f.*")
+    return wide.selectExpr(_stack(names, list(stats))).join(
+        exact_quartiles(values.where("v IS NOT NULL")), "column", "left").select(
+        "column", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def feature_summary(panel: DataFrame) -> DataFrame:

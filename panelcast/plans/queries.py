@@ -41,13 +41,13 @@ def ingest_sales_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted upload rows and the quarantine as tables; return the accepted table."""
     uploads, files = _uploads(spark, data_dir)
     out = run_dir(spark, "ingest_sales_uploads")
-    return up.ingest_uploads(uploads, files, f"{out}/accepted", f"{out}/quarantine")
+    return up.ingest_uploads(uploads, files, f"{out}/rows")[0]
 
 
 def quarantine_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected upload rows with their reasons; return that table."""
     uploads, files = _uploads(spark, data_dir)
-    return up.write_table(up.quarantined_rows(uploads, files), f"{run_dir(spark, 'quarantine')}/quarantine")
+    return up.write_table(up.quarantined_rows(up.classify_upload_rows(uploads, files)), f"{run_dir(spark, 'quarantine')}/quarantine")
 
 
 def drop_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -616,3 +616,11 @@ def load_raw_files(spark, data_dir):
     lines = write_table(read_lines(read_table(spark, data_dir, "raw_files")), f"{folder}/lines")
     write_table(lines.where("reason IS NOT NULL").select("file_name", "reason"), f"{folder}/unread")
     return write_table(sales_lines(lines), f"{folder}/sales")
+
+
+def ingest_excel_workbooks(spark, data_dir):
+    """Every sheet of the workbooks that stores send; unreadable ones are listed with their problem."""
+    from panelcast.sources.excel import decode_workbooks
+    files = read_table(spark, data_dir, "raw_files").where(F.lower("file_name").endswith(".xlsx"))
+    return decode_workbooks(files.withColumnRenamed("file_name", "path"), {
+        "Date": "STRING", "Sales": "DOUBLE", "Store": "BIGINT", "Product": "BIGINT"})

@@ -1,12 +1,12 @@
 """Bulk ingestion of spreadsheet workbooks (.xlsx), every sheet, into one table.
 
 Files are listed and read with the ``binaryFile`` source, so Spark spreads
-them over executors; each workbook is decoded in a pandas function with the
+them over executors; each workbook is decoded in its task with the
 standard library's zip and XML readers (shared strings, inline strings,
 numbers and booleans). The first row of a sheet is its header; rows come out
 as ``(path, sheet, row_no, <header columns as text>)`` and are then cast by
 Spark to the requested types with ``try_cast``, so a bad cell becomes null
-instead of failing the job.
+instead of failing the job; a bad workbook becomes a row that names its problem.
 """
 
 from __future__ import annotations
@@ -15,15 +15,20 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# What reading a damaged workbook, or another file under its name, may raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, ValueError, LookupError, AttributeError, EOFError,
+              NotImplementedError, OverflowError)
 
 
 def _col_index(ref: str) -> int:
@@ -94,35 +99,45 @@ def read_workbook(data: bytes):
         yield sheet.get("name"), rows
 
 
-def _decoder(columns: list[str]):
-    def decode(batches):
-        for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
-                out = []
-                for sheet, rows in read_workbook(bytes(content)):
-                    if not rows:
-                        continue
-                    header = [(cell_text(h) or "").strip() for h in rows[0]]
-                    pos = {h: i for i, h in enumerate(header)}
-                    for n, row in enumerate(rows[1:], start=1):
-                        rec = {"path": path, "sheet": sheet, "row_no": n}
-                        for c in columns:
-                            i = pos.get(c)
-                            rec[c] = cell_text(row[i]) if i is not None and i < len(row) else None
-                        out.append(rec)
-                yield pd.DataFrame(out, columns=["path", "sheet", "row_no", *columns])
-    return decode
+def _workbook_rows(path: str, content: bytes, columns: list[str]) -> list[dict]:
+    out = []
+    for sheet, rows in read_workbook(content):
+        header = [(cell_text(h) or "").strip() for h in rows[0]] if rows else []
+        pos = {h: i for i, h in enumerate(header)}
+        for n, row in enumerate(rows[1:], start=1):
+            rec = {"path": path, "sheet": sheet, "row_no": n}
+            for c in columns:
+                i = pos.get(c)
+                rec[c] = cell_text(row[i]) if i is not None and i < len(row) else None
+            out.append(rec)
+    return out
 
 
-def read_workbooks(spark: SparkSession, path: str, columns: dict[str, str], glob: str = "*.xlsx") -> DataFrame:
-    """Every sheet of every workbook under ``path`` as rows ``(path, sheet, row_no, *columns)``.
+def decode_workbooks(files: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Every sheet of every workbook in ``files`` (``path``, ``content``): ``(path, sheet, row_no, *columns, problem)``.
 
-    ``columns`` maps header names to Spark types; cells that do not convert
-    become null.
+    ``columns`` maps header names to Spark types; cells that do not convert become null. A workbook that cannot be read
+    is a single row with its path and the ``problem``.
     """
+    fields = pa.schema([("path", pa.string()), ("sheet", pa.string()), ("row_no", pa.int32()),
+                        *((c, pa.string()) for c in columns), ("problem", pa.string())])
+
+    def decode(batches):
+        for batch in batches:
+            for path, content in zip(batch.column(0), batch.column(1)):
+                try:
+                    rows = _workbook_rows(path.as_py(), content.as_py(), list(columns))
+                except UNREADABLE as problem:
+                    rows = [{"path": path.as_py(), "problem": f"{type(problem).__name__}: {problem}"}]
+                yield pa.RecordBatch.from_pylist(rows, fields)
+
+    raw = files.select("path", "content").mapInArrow(decode, from_arrow_schema(fields))
+    return raw.select("path", "sheet", "row_no",
+                      *[F.expr(f"try_cast(`{c}` AS {t})").alias(c) for c, t in columns.items()], "problem")
+
+
+def read_workbooks(spark: SparkSession, path: str, columns: dict[str, str], glob: str = "*.xlsx") -> DataFrame:
+    """All workbooks under the folder ``path``; see :func:`decode_workbooks`."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    text_schema = "path STRING, sheet STRING, row_no INT, " + ", ".join(f"`{c}` STRING" for c in columns)
-    raw = files.mapInPandas(_decoder(list(columns)), text_schema)
-    return raw.select("path", "sheet", "row_no",
-                      *[F.expr(f"try_cast(`{c}` AS {t})").alias(c) for c, t in columns.items()])
+    return decode_workbooks(files, columns)

@@ -5,9 +5,6 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
-import zipfile
-import zlib
-import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -15,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import strict_date
-from panelcast.sources.excel import cell_text, read_workbook
+from panelcast.sources.excel import UNREADABLE, cell_text, read_workbook
 
 NAMES = ("Date", "Sales", "Store", "Product")
 COLUMNS = "file_name STRING, sheet STRING, line_no BIGINT, Date STRING, Sales STRING, Store STRING, Product STRING, reason STRING"
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ET.ParseError, csv.Error, UnicodeDecodeError, ValueError, LookupError,
-              AttributeError, EOFError, NotImplementedError, OverflowError)
 
 
 def sheets_of(name: str, content: bytes) -> Iterator[tuple[str, list[list]]]:
@@ -59,7 +54,7 @@ def read_lines(files: DataFrame) -> DataFrame:
             for name, content in zip(batch.column(0), batch.column(1)):
                 try:
                     lines = _lines(name.as_py(), content.as_py())
-                except UNREADABLE as problem:
+                except (*UNREADABLE, csv.Error) as problem:
                     lines = [{"file_name": name.as_py(), "reason": f"{type(problem).__name__}: {problem}"}]
                 yield pa.RecordBatch.from_pylist(lines, fields)
 

@@ -14,7 +14,7 @@ collapse in a map-side partial aggregate before any shuffle on the row key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import strict_date
@@ -27,17 +27,22 @@ AUDIT_REASONS = ("not_csv", "too_large", "empty", "too_few_columns")
 UPLOAD_COLUMNS = ("file_name", "line_no", "sale_date", "sales_amount", "store_id", "product_id")
 
 
-def audit_upload_files(files: DataFrame, uploads: DataFrame) -> DataFrame:
-    """One verdict per file: ``(file_name, ok, reason, rows)``; the first broken rule is the reason."""
-    counts = uploads.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+def _file_problem(empty: Column) -> Column:
+    """The first rule that a file breaks, or null."""
     n_fields = F.size(F.split(F.coalesce(F.col("header_line"), F.lit("")), ",", -1))
-    reason = (
+    return (
         F.when(~F.lower(F.col("file_name")).endswith(".csv"), F.lit("not_csv"))
         .when(F.col("size_bytes") > F.lit(MAX_UPLOAD_BYTES), F.lit("too_large"))
-        .when(rows == 0, F.lit("empty"))
+        .when(empty, F.lit("empty"))
         .when(n_fields < 2, F.lit("too_few_columns"))
     )
+
+
+def audit_upload_files(files: DataFrame, uploads: DataFrame) -> DataFrame:
+    """One verdict per file: ``(file_name, ok, reason, rows)``; the first broken rule is the reason."""
+    counts = uploads.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
+    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
+    reason = _file_problem(rows == 0)
     return (
         files.select("file_name", "size_bytes", "header_line")
         .join(counts, "file_name", "left")
@@ -52,8 +57,8 @@ def _distinct_rows(uploads: DataFrame) -> DataFrame:
 
 def classify_upload_rows(uploads: DataFrame, files: DataFrame) -> DataFrame:
     """Every distinct upload row with its parsed date and its rejection reason (null when accepted)."""
-    audit = audit_upload_files(files, uploads).select(
-        "file_name", F.col("reason").alias("file_reason"), F.lit(True).alias("listed"))
+    # A file that has a row here is not empty, so its rows need no counting.
+    audit = files.select("file_name", _file_problem(F.lit(False)).alias("file_reason"), F.lit(True).alias("listed"))
     ds = strict_date("sale_date")
     reason = F.coalesce(
         F.col("file_reason"),
@@ -69,24 +74,24 @@ def classify_upload_rows(uploads: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(uploads: DataFrame, files: DataFrame) -> DataFrame:
+def accepted_rows(classified: DataFrame) -> DataFrame:
     """Rows of audited files with a valid date: ``(file_name, line_no, store_id, product_id, ds, y)``."""
     return (
-        classify_upload_rows(uploads, files)
+        classified
         .where(F.col("reason").isNull())
         .select("file_name", "line_no", "store_id", "product_id", "ds",
                 nan_to_null("sales_amount").alias("y"))
     )
 
 
-def quarantined_rows(uploads: DataFrame, files: DataFrame) -> DataFrame:
+def quarantined_rows(classified: DataFrame) -> DataFrame:
     """Rejected rows with the reason: the file's audit reason, else ``bad_date``.
 
     A row whose file is missing from the file table cannot pass the audit and
     is kept here as ``unknown_file``.
     """
     return (
-        classify_upload_rows(uploads, files)
+        classified
         .where(F.col("reason").isNotNull())
         .select("file_name", "line_no", "reason", F.col("sale_date").alias("raw_date"),
                 "sales_amount", "store_id", "product_id")
@@ -99,9 +104,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def ingest_uploads(uploads: DataFrame, files: DataFrame, accepted_path: str,
-                   quarantine_path: str | None = None) -> DataFrame:
-    """Write accepted rows (and, if a path is given, the quarantine) and return the accepted table."""
-    if quarantine_path:
-        quarantined_rows(uploads, files).write.mode("overwrite").parquet(quarantine_path)
-    return write_table(accepted_rows(uploads, files), accepted_path)
+def ingest_uploads(uploads: DataFrame, files: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write all distinct rows to ``path`` in one pass, accepted and rejected ones apart; return both tables."""
+    rows = classify_upload_rows(uploads, files).withColumn("accepted", F.col("reason").isNull())
+    rows.write.mode("overwrite").partitionBy("accepted").parquet(path)
+    table = uploads.sparkSession.read.schema(rows.schema).parquet(path)
+    return accepted_rows(table.where("accepted")), quarantined_rows(table.where("NOT accepted"))

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators import evaluate, fill, outliers, scenario, splits, windows
+from panelcast.operators import evaluate, fill, outliers, profile, scenario, splits, windows
 
 VALUES = [None, 10, 20, None, 40, 30, 50]
 
@@ -86,3 +87,18 @@ def test_what_if_example(spark):
     out = scenario.scenario_forecasts(fc, sc).collect()
     assert len(out) == 1 and out[0]["yhat"] == 88.0
     assert scenario.scenario_impact(scenario.scenario_forecasts(fc, sc)).collect()[0]["impact_pct"] == pytest.approx(-12)
+
+
+def test_quartiles_of_whole_columns(spark):
+    draw = np.random.default_rng(3)
+    columns = {"hot": draw.choice([1.0, 1.0, 1.0, 2.5], 999), "wide": draw.normal(size=1000), "one": np.array([4.0]),
+               "four": np.array([8.0, 1.0, 4.0, 2.0])}
+    rows = [(name, float(v)) for name, values in columns.items() for v in values]
+    found = profile.exact_quartiles(spark.createDataFrame(rows, "column string, v double")).collect()
+    assert {r["column"]: _approx(r[1:]) for r in found} == {
+        name: list(np.percentile(values, [25, 50, 75])) for name, values in columns.items()}
+
+
+def test_describe_columns_without_values(spark):
+    df = spark.createDataFrame([(None, float("nan"), "x")] * 2, "a int, b double, c string")
+    assert {tuple(r) for r in profile.describe_table(df).collect()} == {(c, 0, *[None] * 7) for c in "ab"}

@@ -7,6 +7,7 @@ import re
 import zipfile
 
 from panelcast.plans import queries
+from panelcast.sources.excel import read_workbooks
 from panelcast.sources.raw_files import read_lines, sales_lines
 from panelcast.store.daily_sales import DAILY_SCHEMA, compact, merge_into, read_daily
 
@@ -76,3 +77,15 @@ def test_files_of_both_kinds_give_equal_rows(spark):
     assert {k: sorted(v) for k, v in found.items()} == {"m/a.XLSX": expected, "m/a.csv": expected}
     unread = {r["file_name"] for r in lines.where("reason IS NOT NULL").collect()}
     assert unread == {"m/a.txt", "m/cut.xlsx", "m/no.xlsx", "m/latin.csv"}
+
+
+def test_a_damaged_workbook_is_named_and_stops_nothing(spark, tmp_path):
+    # Made-up workbooks, one of them cut off.
+    book = workbook([["Date", "Sales"], [(45292, 1), 1.5], ["2024-01-02", "closed"]], "yyyy\\-mm\\-dd")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good.xlsx").write_bytes(book)
+    (tmp_path / "cut.xlsx").write_bytes(book[:300])
+    rows = read_workbooks(spark, str(tmp_path), {"Date": "STRING", "Sales": "DOUBLE"}).collect()
+    good = sorted((r["row_no"], r["sheet"], r["Date"], r["Sales"]) for r in rows if r["problem"] is None)
+    assert good == [(1, "2024-01", "2024-01-01", 1.5), (2, "2024-01", "2024-01-02", None)]
+    assert [r["path"].rpartition("/")[2] for r in rows if r["problem"]] == ["cut.xlsx"]
