@@ -238,8 +238,10 @@ def _first_order_errors(w: np.ndarray, theta: float, first: float):
     for part in (w * u[:-1]).tolist():
         value = part - theta * value
         scaled.append(value)
-    errors, variance = np.array(scaled) / u[:-1], u[1:] / u[:-1]
-    return errors, variance, np.array([theta * errors[-1] / variance[-1]])
+    # At the edge of stationarity u overflows; variances that are not finite then have no likelihood.
+    with np.errstate(divide="ignore", invalid="ignore"):
+        errors, variance = np.array(scaled) / u[:-1], u[1:] / u[:-1]
+        return errors, variance, np.array([theta * errors[-1] / variance[-1]])
 
 
 def arma_errors(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
