@@ -1,8 +1,8 @@
 """WARC archives: write pages as records, and read archives back even where they are damaged.
 
 Writing is a Spark job: records are composed with SQL functions and go through Spark's own file writer, so a
-lost executor leaves no half-written archive. Pages with equal payloads are stored once; the others become revisit
-records that refer to it.
+lost executor leaves no half-written archive. Every record is a gzip member of its own, so damage to one leaves the
+others readable. Pages with equal payloads are stored once; the others become revisit records that refer to it.
 
 Reading never gives up on a file. Where a record or a gzip member fails its checks (version line, length,
 record end, payload digest), the reader looks for the next member or version line that passes, goes on from there, and
@@ -27,7 +27,10 @@ RECORDS_PER_FILE = 5_000
 MEMBER_START = b"\x1f\x8b\x08"
 RECORD_END = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/\d\.\d\r\n")
+# An empty gzip member; like nearly all members it ends with a zero byte.
+EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 STEP_BYTES = 1 << 20
+FEED_BYTES = 1 << 14
 RECORD_URN = "urn:page:"
 
 RECORD_COLUMNS = pa.schema([
@@ -46,7 +49,7 @@ def sha1_base32(payload: Column) -> Column:
 
 def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                least_shared_bytes: int = 0, date: str = EMPTY_DATE) -> None:
-    """Write one record per page as gzipped archives under ``path``.
+    """Write one record per page as gzipped archives under ``path``; Spark names the files ``.txt``.
 
     Of pages with equal payloads of ``least_shared_bytes`` or more, that with the smallest id becomes the response, and
     the others revisits of it. A null page is an empty payload. Line breaks in a url are dropped. Repeated rows become
@@ -73,9 +76,31 @@ def write_warc(pages: DataFrame, path: str, id_col: str = "page_id", url_col: st
                   f"\r\nWARC-Refers-To: <{RECORD_URN}"), F.col("first").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(body).cast("string"), F.lit("\r\n\r\n"))
-    # A record ends with two line breaks, which the writer puts after each row.
-    rows.select(F.concat(header, body)).write.option("lineSep", RECORD_END.decode()).option(
-        "compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records = rows.select(F.concat(header, body, F.lit(RECORD_END.decode())).cast("binary").alias("record"))
+    # The text writer puts a separator after each row: the zero byte that packed_record leaves out.
+    records.mapInArrow(_pack_records, "member binary").select(F.col("member").cast("string")).write.option(
+        "lineSep", "\0").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+
+
+def packed_record(record: bytes) -> bytes:
+    """A record as a gzip member, without the zero byte at its end.
+
+    A member ends with the highest byte of its length. From 16 MiB on that may not be zero; an empty member follows then.
+    """
+    member = zlib.compress(record, wbits=31)
+    return (member if member.endswith(b"\0") else member + EMPTY_MEMBER)[:-1]
+
+
+def _pack_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            held.append(packed_record(record.as_py()))
+            size += len(held[-1])
+            if size > STEP_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["member"])
+                held, size = [], 0
+    yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["member"])
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -134,23 +159,31 @@ def _records(data: bytes, base: int = 0, packed: bool = False) -> Iterator[dict]
         at = end
 
 
-def _unpack(content: bytes, at: int) -> tuple[bytes, int | None]:
-    """What a gzip member holds, and where it ends; None where it is damaged."""
+def _unpack(content: bytes, at: int) -> tuple[bytes, int | None, bool]:
+    """What a gzip member holds, where it ends (None where it is damaged), and whether only its checksum is wrong."""
     member, out, fed = zlib.decompressobj(31), [], at
     try:
         while not member.eof and fed < len(content):
-            out.append(member.decompress(content[fed:fed + STEP_BYTES]))
-            fed += STEP_BYTES
+            out.append(member.decompress(content[fed:fed + FEED_BYTES]))
+            fed += FEED_BYTES
     except zlib.error:
-        return b"".join(out), None
-    return b"".join(out), min(fed, len(content)) - len(member.unused_data) if member.eof else None
+        # An error drops all that its call has unpacked: repeat the sound part, and go on byte by byte.
+        member = zlib.decompressobj(31)
+        out = [member.decompress(content[at:fed])]
+        try:
+            for i in range(fed, min(fed + FEED_BYTES, len(content))):
+                out.append(member.decompress(content[i:i + 1]))
+        except zlib.error as problem:
+            return b"".join(out), None, "data check" in str(problem) or "length check" in str(problem)
+    return b"".join(out), min(fed, len(content)) - len(member.unused_data) if member.eof else None, False
 
 
 def read_archive(content: bytes) -> Iterator[dict]:
     """Records and gaps of one archive, plain or gzipped, in file order.
 
     A gap has ``problem`` and ``gap_bytes`` set; ``at`` is the place in the file. What a damaged gzip member held
-    before the damage is still read.
+    before the damage is still read. Where only its checksum is wrong, its records are read if one of them fails its own
+    checks and so shows where the damage is; otherwise any of them could be wrong, and none is.
     """
     at = 0
     while at < len(content):
@@ -160,12 +193,13 @@ def read_archive(content: bytes) -> Iterator[dict]:
             yield from _records(content[at:end], at)
             at = end
             continue
-        data, end = _unpack(content, at)
+        data, end, unplaced = _unpack(content, at)
         if end is not None:
             yield from _records(data, at, packed=True)
             at = end
             continue
-        yield from (r for r in _records(data, at, packed=True) if not r.get("problem"))
+        if not unplaced or any(r.get("problem") for r in _records(data, at, packed=True)):
+            yield from (r for r in _records(data, at, packed=True) if not r.get("problem"))
         end = _next_member(content, at + 1)
         yield _gap(at, end, "damaged gzip member")
         at = end

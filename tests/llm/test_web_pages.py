@@ -6,7 +6,7 @@ import pytest
 
 from panelcast.llm.html_text import BlockLabeller, block_features, extract_text, layout_page, page_blocks, settled, trained_labeller
 from panelcast.llm.urls import filter_urls, spread_scores
-from panelcast.llm.warc import archived_pages, read_archive, read_warc, write_warc
+from panelcast.llm.warc import archived_pages, packed_record, read_archive, read_warc, write_warc
 
 
 def test_labeller_on_layouts_it_has_not_seen():
@@ -117,6 +117,36 @@ def test_archive_round_trip(spark, tmp_path):
     assert archived_pages(read_warc(spark, f"{tmp_path}/c")).count() == 0
 
 
+def test_damage_to_a_written_archive_costs_one_record(spark, tmp_path):
+    draw = random.Random(8)
+    rows = [(i, f"http://a/{i}", draw.randbytes(400).hex()) for i in range(60)]
+    write_warc(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{tmp_path}/a")
+    (content,) = [p.read_bytes() for p in (tmp_path / "a").glob("part-*")]
+    assert gzip.decompress(content).count(b"WARC/1.1\r\n") == 60
+    # Deliberately corrupted, made up for this test.
+    for at in (len(content) // 3, len(content) * 9 // 10):
+        damaged = bytearray(content)
+        damaged[at] ^= 0x55
+        found = list(read_archive(bytes(damaged)))
+        assert sum(not r.get("problem") for r in found) == 59 and sum(bool(r.get("problem")) for r in found) == 1
+
+
+def test_records_before_the_damage_in_one_long_member_are_read():
+    draw = random.Random(9)
+    content = bytearray(gzip.compress(b"".join(record(i, draw.randbytes(300).hex().encode()) for i in range(500))))
+    # Deliberately corrupted, made up for this test.
+    at = len(content) * 9 // 10
+    content[at:at + 200] = b"\xff" * 200
+    found = [r["record_id"] for r in read_archive(bytes(content)) if not r.get("problem")]
+    assert len(found) > 440 and found == [f"urn:page:{i}" for i in range(len(found))]
+
+
+def test_a_record_of_any_length_is_packed_whole():
+    for size in (0, 10, (1 << 24) - 1, 1 << 24, 1 << 25):
+        packed = packed_record(bytes(size)) + b"\0"
+        assert len(gzip.decompress(packed)) == size
+
+
 def record(number, payload):
     head = f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:{number}>\r\nContent-Length: {len(payload)}"
     return f"{head}\r\n\r\n".encode() + payload + b"\r\n\r\n"
