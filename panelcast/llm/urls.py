@@ -3,10 +3,15 @@
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they block are blocked seeds, each in
 proportion to the share of their pages so judged. Trust follows links (personalised PageRank); distrust runs
 against them, to hosts that link to blocked ones. A page that no rule fits gets its host's verdict.
+
+Distrust is divided among all hosts that link to a blocked one, so its size says little where there are many. Whether
+a host is near enough to blocked ones is therefore judged by its reach, which only fades with each link.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,13 +82,29 @@ def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
         for kind in ("trust", "distrust")])
 
 
+def blocked_reach(links: DataFrame, seeds: DataFrame, least: float = BLOCK_SCORE, damping: float = DAMPING,
+                  iterations: int = ITERATIONS) -> DataFrame:
+    """``host`` and ``reach`` of hosts where it is at least ``least``: the largest ``blocked`` share of a seed that the
+    host's links lead to, times ``damping`` for each link on the way. Other hosts' links do not lessen it.
+    """
+    reach = cut_lineage(seeds.select("host", F.col("blocked").alias("reach")).where((F.col("reach") > 0) & (F.col("reach") >= least)))
+    # After so many links even a wholly blocked host is out of reach.
+    rounds = min(iterations, int(math.log(least) / math.log(damping) + 1e-9)) if 0 < least <= 1 else iterations
+    for _ in range(rounds if not links.isEmpty() else 0):
+        passed = links.join(reach.withColumnRenamed("host", "dst"), "dst").select(
+            F.col("src").alias("host"), (F.col("reach") * damping).alias("reach")).where(F.col("reach") >= least)
+        reach = cut_lineage(reach.unionByName(passed).groupBy("host").agg(F.max("reach").alias("reach")))
+    return reach
+
+
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
                 html_col: str = "html", block_score: float = BLOCK_SCORE) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule`` (or null) and ``verdict`` (``allow`` or ``block``).
 
     ``rules`` are pairs of a verdict and ``host/path``. A rule fits its host and all subdomains where the page's path
     starts with the rule's; the longest one decides. Other pages are blocked when their host's distrust is
-    above its trust and at least ``block_score``. A page whose url is null or has no ``://`` is allowed.
+    above its trust, and its distrust or its reach is at least ``block_score``. A page whose url is null or has no
+    ``://`` is allowed.
     Repeated rows get equal results; an empty table gives an empty one.
     """
     spark = pages.sparkSession
@@ -101,8 +122,12 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "p
     seeds = judged.where("host != ''").groupBy("host").agg(*[
         F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0)).alias(name)
         for verdict, name in (("allow", "trusted"), ("block", "blocked"))])
-    scores = spread_scores(host_links(own), seeds)
-    blocked = scores.where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= block_score)).select(
+    links = cut_lineage(host_links(own))
+    # Only distrusted hosts pass their reach on: a link to a trusted one is no fault.
+    distrusted = cut_lineage(spread_scores(links, seeds).where("distrust > trust").select("host", "distrust"))
+    reach = blocked_reach(links.join(distrusted.select(F.col("host").alias("src")), "src", "left_semi"),
+                          seeds.join(distrusted, "host", "left_semi"), block_score)
+    blocked = distrusted.join(reach, "host", "left").where(F.greatest("distrust", "reach") >= block_score).select(
         F.col("host").alias("blocked_host"))
     return judged.join(blocked, F.col("host") == F.col("blocked_host"), "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(

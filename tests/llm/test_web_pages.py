@@ -82,6 +82,17 @@ def test_pages_of_hosts_that_link_to_blocked_ones(spark):
     assert got == {1: "block", 2: "block", 3: "block", 4: "block", 5: "allow"}
 
 
+def test_many_links_to_a_blocked_host_do_not_excuse_each_other(spark):
+    bad, good = "<a href='https://bad.net/'>x</a>", "<a href='https://fine.org/'>x</a>"
+    rows = [(0, "https://bad.net/a", ""), (1, "https://fine.org/fr/", "<a href='https://vouched.com/'>x</a>"),
+            (2, "https://vouched.com/", bad), (3, "https://far.com/", "<a href='https://h7.com/'>x</a>"),
+            (4, "https://clean.com/", good)]
+    rows += [(10 + i, f"https://h{i}.com/", bad) for i in range(200)]
+    got = {r["page_id"]: r["verdict"] for r in filter_urls(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()}
+    assert {i for i, verdict in got.items() if verdict == "allow"} == {1, 2, 4}
+
+
 def test_scores_equal_matrix_iteration(spark):
     draw = np.random.default_rng(1)
     n = 12
