@@ -32,6 +32,8 @@ INLINE = frozenset((
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Text in these is never shown as text of the page.
 UNSEEN = frozenset("script style title template noscript svg math iframe object canvas audio video".split())
+# Of these, only the foreign elements may close themselves: "<svg/>" is whole, "<script/>" is open.
+DRAWN = frozenset(("svg", "math"))
 # An open tag of these ends when the same tag opens again.
 SELF_ENDING = frozenset("p li dt dd tr td th option thead tbody tfoot".split())
 HOLDERS = frozenset("ul ol dl table article section div main body blockquote aside nav form".split())
@@ -102,6 +104,8 @@ def page_blocks(html: str) -> list[Block]:
                 if above[i][0] == tag:
                     del above[i:]
                     break
+        elif tag in DRAWN and attributes.endswith("/"):
+            continue
         elif tag in UNSEEN:
             end = re.compile(f"</{tag}\\b[^>]*>", re.I).search(html, at)
             at = end.end() if end else len(html)

@@ -50,6 +50,12 @@ def test_extracted_text(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("icon", ["<svg/>", "<svg class='i' />", '<math display="block"/>'])
+def test_text_after_a_self_closed_drawing_is_kept(icon):
+    html = f"{icon}<p>One</p>{icon}<p>Two {icon} three</p><svg><text>no</text></svg><p>Four</p><script/><p>no</p>"
+    assert [b.text for b in page_blocks(html)] == ["One", "Two", "three", "Four"]
+
+
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
