@@ -69,9 +69,17 @@ def _shared_pairs(forecasts: DataFrame, test: DataFrame) -> DataFrame:
     return pairs.withColumn("_all", in_series == on_day).where("_all").drop("_all")
 
 
-def _compare(split: DataFrame, models, horizon: int, gbt_params: dict | None) -> DataFrame:
+def _days_ahead(split: DataFrame) -> int:
+    """Days from a series' last training row to its last test row, the most of all series."""
+    ends = split.groupBy(*SERIES_KEYS).agg(*[
+        F.max(F.when(F.col("split") == part, F.col("ds"))).alias(part) for part in ("train", "test")])
+    return ends.agg(F.max(F.datediff("test", "train"))).first()[0] or 1
+
+
+def _compare(split: DataFrame, models, horizon: int | None, gbt_params: dict | None) -> DataFrame:
     split = cut_lineage(split.select(*SERIES_KEYS, "ds", "y", "split"))
     train, test = (split.where(F.col("split") == part).drop("split") for part in ("train", "test"))
+    horizon = horizon or _days_ahead(split)
     forecasts = [_blind_forecasts(m, train, horizon, gbt_params) for m in models]
     return cut_lineage(_shared_pairs(reduce(DataFrame.unionByName, forecasts), test))
 
@@ -82,16 +90,16 @@ def holdout_comparison(panel: DataFrame, test_rows: int = 30, models=MODELS, gbt
     Series are filled first. All models forecast the same days from the training rows alone and are scored on the same
     rows. A model that fails on a series is left out there and stops nothing.
     """
-    pairs = _compare(splits.split_last_n(arima.clean_for_arima(panel), test_rows), models, test_rows, gbt_params)
+    pairs = _compare(splits.split_last_n(arima.clean_for_arima(panel), test_rows), models, None, gbt_params)
     return evaluate.ranked_metrics(pairs).select("model", *SERIES_KEYS, "rank", "n_pairs", "mae", "rmse", "mape", "r2",
                                                  (F.col("rank") == 1).alias("is_best"))
 
 
-def ratio_comparison(panel: DataFrame, train_ratio: float = 0.8, horizon: int = 30, one_step: bool = False,
+def ratio_comparison(panel: DataFrame, train_ratio: float = 0.8, horizon: int | None = None, one_step: bool = False,
                      gbt_params: dict | None = None) -> DataFrame:
     """Boosted trees against the additive model on a chronological split: MAE, RMSE and R-squared, unranked.
 
-    Both forecast the first ``horizon`` days of the test rows from the training rows alone. With ``one_step`` the trees
+    Both forecast all test rows, or those of the first ``horizon`` days, from the training rows alone. With ``one_step`` the trees
     instead see the true values before each test row, which flatters them, and all test rows are scored.
     """
     clean = arima.clean_for_arima(panel)
@@ -152,14 +160,15 @@ def train_and_register(panel: DataFrame, store_root: str, saved_at, model: str =
     config = {"test_rows": test_rows}
     fit_and_save(train, model, store_root, saved_at, config=config, gbt_params=gbt_params)
     last = train.groupBy(*SERIES_KEYS).agg(F.max("ds").alias("last_ds"))
-    forecasts = forecast_saved(train, model, store_root, test_rows).join(last, list(SERIES_KEYS)).select(
+    horizon = _days_ahead(split)
+    forecasts = forecast_saved(train, model, store_root, horizon).join(last, list(SERIES_KEYS)).select(
         F.lit(model).alias("model"), *SERIES_KEYS, F.date_add("last_ds", F.col("step")).alias("ds"),
         F.col("yhat").alias("forecast"))
     metrics = evaluate.forecast_metrics(evaluate.align_actuals(forecasts, test)).drop("model")
     counts = split.groupBy(*SERIES_KEYS).agg(
         F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
     registry = counts.join(metrics, list(SERIES_KEYS), "left").withColumns(
-        {"model": F.lit(model), "horizon": F.lit(test_rows)}).select(
+        {"model": F.lit(model), "horizon": F.lit(horizon)}).select(
         "model", *SERIES_KEYS, F.when(F.col("n_pairs") > 0, "ok").otherwise("failed").alias("status"), "n_train",
         "n_test", "horizon", "n_pairs", "mae", "rmse", "mape", "mape_value", "r2")
     return write_table(registry, f"{store_root}/{model}/registry")

@@ -138,6 +138,16 @@ def test_comparisons_score_all_models_on_the_same_rows(panel):
     assert set(ratio["model"]) == {"gbt", "additive"} and (ratio.groupby("store_id")["n_pairs"].nunique() == 1).all()
 
 
+def test_every_test_row_is_scored(spark):
+    values = [20 + 5 * math.sin(2 * math.pi * i / 7) + i % 3 for i in range(200)]
+    rows = [r for i, r in enumerate(rows_of(1, 1, values)) if i < 150 or i % 2] + rows_of(2, 1, values)
+    panel = spark.createDataFrame(rows, "store_id long, product_id long, ds date, y double")
+    found = jobs.ratio_comparison(panel, gbt_params={"n_estimators": 2, "max_depth": 2}).toPandas()
+    assert set(zip(found["store_id"], found["n_pairs"])) == {(1, 35), (2, 40)} and len(found) == 4
+    held = jobs.holdout_comparison(panel, 20, models=("arima", "additive")).toPandas()
+    assert len(held) == 4 and (held["n_pairs"] == 20).all()
+
+
 @pytest.mark.parametrize("model", ["arima", "gbt"])
 def test_registered_models(spark, panel, tmp_path, model):
     found = jobs.train_and_register(panel, str(tmp_path), WHEN, model, 10, SMALL_TREES).toPandas().set_index("store_id")
