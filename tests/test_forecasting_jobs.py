@@ -148,6 +148,15 @@ def test_every_test_row_is_scored(spark):
     assert len(held) == 4 and (held["n_pairs"] == 20).all()
 
 
+def test_slow_sellers_are_not_forecast_as_zero(spark):
+    rows = rows_of(1, 1, [0 if i % 7 else 40 + i % 5 for i in range(210)])
+    panel = spark.createDataFrame(rows, "store_id long, product_id long, ds date, y double")
+    wave = additive.forecast_additive(additive.fit_additive(panel), 7).toPandas()
+    assert 4 < wave["yhat"].mean() < 8 and wave["yhat"].max() > 30
+    model = gbt.train_forecaster(panel, **SMALL_TREES)
+    assert gbt.recursive_forecast(model, panel, 7).toPandas()["yhat"].max() > 20
+
+
 @pytest.mark.parametrize("model", ["arima", "gbt"])
 def test_registered_models(spark, panel, tmp_path, model):
     found = jobs.train_and_register(panel, str(tmp_path), WHEN, model, 10, SMALL_TREES).toPandas().set_index("store_id")
