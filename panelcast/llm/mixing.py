@@ -1,7 +1,8 @@
 """Mixing sources by temperature: flatten source shares, then draw whole documents to a token budget.
 
 Each source's share of tokens is raised to an exponent and the results are normalised. The exponent is found by
-bisection: small enough for the wanted evenness (entropy), and large enough that no source repeats too often.
+bisection, small enough for the wanted evenness (entropy). Sources that would repeat too often are held at the limit,
+and the others share the rest of the budget.
 Everything on the tables is SQL functions; the driver only sees one total per source.
 """
 
@@ -59,13 +60,33 @@ def find_exponent(totals: list[int], budget: float, evenness: float = TARGET_EVE
     return last_true(repeats_too_often, exponent) if repeats_too_often(exponent) else exponent
 
 
+def share_budget(totals: list[int], budget: float, evenness: float = TARGET_EVENNESS,
+                 max_repeats: float = MAX_REPEATS) -> tuple[int, float, float]:
+    """Sources up to the first number's tokens are read ``max_repeats`` times; others their tokens, raised to the second
+    number, times the third.
+
+    Smaller sources repeat more, so those held at the limit are always the smallest. The exponent is found anew for
+    the sources that remain.
+    """
+    left, held = sorted(totals), 0
+    while True:
+        exponent = find_exponent(left, budget, evenness, math.inf)
+        factor = budget / sum(n ** exponent for n in left)
+        over = [n for n in left if factor * n ** exponent > max_repeats * n * (1 + 1e-9)]
+        if not over or len(over) == len(left):
+            return held, exponent, factor
+        held = max(over)
+        budget -= max_repeats * sum(over)
+        left = left[len(over):]
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tokens: Column | None = None,
                 budget_tokens: int | None = None, evenness: float = TARGET_EVENNESS,
                 max_repeats: float = MAX_REPEATS, block_tokens: int = BLOCK_TOKENS, seed: int = SEED) -> DataFrame:
     """One row per drawn document and epoch: id, ``mix_source``, ``epoch``, ``position`` and ``mix_tokens``.
 
-    Each source gets the budget (by default all tokens there are, at most ``max_repeats`` times as many) times its
-    weight. Its documents are dealt to blocks; in every epoch the blocks come in a new random order, and the budget
+    Each source gets its part of the budget (by default all tokens there are, at most ``max_repeats`` times as many),
+    see :func:`share_budget`. Its documents are dealt to blocks; in every epoch the blocks come in a new random order, and the budget
     ends inside the last one, at the document that reaches it. ``position`` runs from 0 to 1 in each source, so reading
     all rows in its order keeps the weights throughout.
 
@@ -79,9 +100,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     totals = rows.groupBy("source").agg(F.sum("tokens").alias("total"))
     found = [r["total"] for r in totals.select("total").collect()] or [1]
     budget = min(budget_tokens or sum(found), max_repeats * sum(found))
-    exponent, high = find_exponent(found, budget, evenness, max_repeats), max(found)
-    whole = sum((n / high) ** exponent for n in found)
-    quota = F.pow(F.col("total") / F.lit(high), F.lit(exponent)) / F.lit(whole) * F.lit(float(budget))
+    held, exponent, factor = share_budget(found, budget, evenness, max_repeats)
+    quota = F.when(F.col("total") <= held, F.col("total") * F.lit(float(max_repeats))).otherwise(
+        F.pow(F.col("total").cast("double"), F.lit(exponent)) * F.lit(factor))
     plan = totals.select("source", "total", quota.alias("quota"),
                          F.ceil(F.col("total") / F.lit(block_tokens)).alias("blocks"))
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.llm.mixing import find_exponent, mix_sources, tempered_weights
+from panelcast.llm.mixing import find_exponent, mix_sources, share_budget, tempered_weights
 from panelcast.llm.packing import assemble_sequences, crc32_of_ids, pack_documents, piece_digests
 from panelcast.llm.tokenizer import load_tokenizer
 
@@ -67,6 +67,22 @@ def test_exponent_meets_evenness_and_repeats():
     assert find_exponent([5, 5, 5], 15) == 1 and find_exponent([7], 7) == 1
 
 
+def test_a_tiny_source_does_not_hold_the_others_back():
+    def quotas(totals, budget, **limits):
+        held, exponent, factor = share_budget(totals, budget, **limits)
+        return [limits["max_repeats"] * n if n <= held else factor * n ** exponent for n in totals]
+
+    totals = [10_000_000] + [1_000_000] * 19
+    for extra in ([], [500], [500, 70_000]):
+        budget = 0.9 * sum(totals + extra)
+        found = quotas(totals + extra, budget, max_repeats=1.0)
+        assert abs(sum(found) - budget) < 1
+        assert all(q <= n * (1 + 1e-6) for q, n in zip(found, totals + extra))
+        assert found[0] / budget < 0.28 and min(found[1:20]) > 999_000
+    found = quotas([900_000, 60_000, 30_000, 10_000], 1e6, evenness=0.99, max_repeats=3.0)
+    assert found[1:] == [180_000, 90_000, 30_000] and abs(found[0] - 700_000) < 1
+
+
 def test_mixture_meets_its_budget_at_every_point(spark):
     rows = [(i, "a" if i % 10 else "b", 10 + i % 7) for i in range(4_000)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, epoch int")
