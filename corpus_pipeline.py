@@ -20,20 +20,35 @@ from panelcast.llm.shared import without, written
 from panelcast.session import build_session
 from panelcast.sources.tables import read_table
 
-# A text this far from every language profile is in none of the languages.
-LEAST_LANGUAGE_SCORE = 0.2
+# A text is in none of the languages where its score is below this part of what 99 % of its language's labelled
+# documents reach; single sentences score lower than whole documents. Without such documents the score itself decides.
+LANGUAGE_SCORE_SHARE, LEAST_LANGUAGE_SCORE = 0.7, 0.2
 SHINGLE_WORDS, MAX_BITS = 3, 3
 # The mixture reads no document twice and leaves out up to a tenth of all tokens, from the largest sources.
 MIX_SHARE, MIX_REPEATS = 0.9, 1.0
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any letter, or in a language that no labelled document has."""
+    """Drop documents without any letter, or without a label and in a language that no labelled document has."""
     profiles = language.learn_profiles(docs, "doc_id", "text", "lang")
-    found = language.identify_languages(docs, profiles)
     # Without a single labelled document there is nothing to judge by.
-    unknown = (found["lang_pred"] == language.UNKNOWN) | (found["score"] < LEAST_LANGUAGE_SCORE)
-    return without(docs, found.where(unknown)) if profiles else docs
+    if not profiles:
+        return docs
+    rows = docs.select(F.struct("doc_id", "lang").alias("row"), "text")
+    least = F.coalesce(*[F.when(F.col("lang_pred") == lang, score) for lang, score in least_scores(docs, rows).items()],
+                       F.lit(LEAST_LANGUAGE_SCORE))
+    found = language.identify_languages(rows, profiles, "row")
+    unknown = (F.col("lang_pred") == language.UNKNOWN) | (F.col("row.lang").isNull() & (F.col("score") < least))
+    return without(docs, found.where(unknown).select("row.doc_id"))
+
+
+def least_scores(docs: DataFrame, rows: DataFrame) -> dict[str, float]:
+    """The least score of each language, from labelled documents that its profile has not seen."""
+    profiles = language.learn_profiles(docs.where(~language.held_out()), "doc_id", "text", "lang")
+    unseen = rows.where(language.held_out("row.doc_id") & F.col("row.lang").isNotNull())
+    scores = language.identify_languages(unseen, profiles, "row").where("row.lang = lang_pred").groupBy("lang_pred").agg(
+        F.percentile_approx("score", 0.01).alias("low"))
+    return {r["lang_pred"]: LANGUAGE_SCORE_SHARE * r["low"] for r in scores.collect()}
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,9 +57,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = simhash.near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS)
-    return without(docs, groups.where("doc_id != component_id"))
+    """Keep the document with the smallest id of every near-duplicate group, and that once if its row is repeated."""
+    groups = written(simhash.near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS))
+    kept = without(docs, groups.where("doc_id != component_id"))
+    repeated = written(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
+        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

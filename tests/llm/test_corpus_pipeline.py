@@ -17,6 +17,23 @@ def test_stages_on_odd_rows(spark, odd_dir):
     assert docs.select("doc_id").distinct().count() > 0
 
 
+def test_texts_in_other_languages_of_the_same_script_are_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    texts = {
+        -1: "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja "
+            "omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.",
+        -2: "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine "
+            "karşı kardeşlik zihniyeti ile hareket etmelidirler.",
+        -3: "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di ragione e di "
+            "coscienza e devono agire gli uni verso gli altri in spirito di fratellanza.",
+        -4: "All human beings are born free and equal in dignity and rights. They are endowed with reason and conscience "
+            "and should act towards one another in a spirit of brotherhood."}
+    extra = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs.unionByName(extra, allowMissingColumns=True), "")
+    assert [r["doc_id"] for r in kept.where("doc_id < 0").collect()] == [-4]
+    assert kept.count() == docs.count() + 1
+
+
 def test_stages_on_no_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
