@@ -34,6 +34,14 @@ def test_texts_in_other_languages_of_the_same_script_are_dropped(spark, data_roo
     assert kept.count() == docs.count() + 1
 
 
+def test_a_repeated_row_is_kept_once(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    once = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    twice = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs), "")
+    assert twice.columns == docs.columns
+    assert sorted(r["doc_id"] for r in twice.collect()) == sorted(r["doc_id"] for r in once.collect())
+
+
 def test_stages_on_no_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
