@@ -7,18 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import embeddings, html_text, language, mixing, packing, quality, simhash, tokenizer, urls, warc
+from panelcast.llm import (byte_pairs, centroids, embeddings, html_text, language, mixing, packing, quality, simhash,
+                           tokenizer, urls, warc)
+from panelcast.llm.shared import written
 from panelcast.session import run_dir
 from panelcast.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 END_OF_TEXT = 1
 URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names, on the driver and on every executor."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A file in the folder that TOKENIZER_DIR names, on the driver and on every executor."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +81,40 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
     return mixing.mix_sources(docs).select(
         "doc_id", F.col("mix_source").alias("source"), "epoch", "position", F.col("mix_tokens").alias("tokens"))
+
+
+def byte_pair_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded by merge ranks and decoded again: token count and digests of ids and bytes."""
+    path = tokenizer_path(RANKS_FILE)
+    coded = byte_pairs.decode_documents(byte_pairs.encode_documents(read_table(spark, data_dir, "documents"), path), path)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster and distance of every embedding, the summed distances of its cluster and of all, and its centroid's digest."""
+    assigned, places = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    assigned = written(assigned)
+    by_cluster = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = by_cluster.agg(F.sum("cluster_inertia").alias("inertia"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    # One row for each centroid.
+    clusters = by_cluster.join(total).join(places.select("cluster", digest.alias("centroid_sha256")), "cluster")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def repeat_digests(collapsed: DataFrame) -> DataFrame:
+    """Number of runs, the longest one, and digests of all runs and of the collapsed text."""
+    # The greatest length; then the smallest start and period.
+    longest = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"]).alias("less"), r["start"].alias("start"), r["period"].alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")),
+                                                   F.lit("\n")))
+    return collapsed.withColumn("_longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("_longest.start").alias("start"),
+        (-F.col("_longest.less")).alias("length"), F.col("_longest.period").alias("period"),
+        F.floor(-1000 * F.col("_longest.less") / F.col("_longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
