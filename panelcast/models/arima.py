@@ -27,7 +27,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast import SERIES_KEYS
@@ -437,14 +437,14 @@ def clean_for_arima(panel: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return fill_target(panel, "ffill", keys=keys).where(F.col("y").isNotNull())
 
 
-def _path_udf(h: int):
+def _path_udf():
     from pyspark.sql.functions import pandas_udf
 
     @pandas_udf("array<struct<yhat:double,se:double>>")
     def path(ar: pd.Series, ma: pd.Series, d: pd.Series, tail: pd.Series, carry: pd.Series,
-             sigma2: pd.Series) -> pd.Series:
+             sigma2: pd.Series, horizon: pd.Series) -> pd.Series:
         out = []
-        for phi, theta, dd, t, c, s2 in zip(ar, ma, d, tail, carry, sigma2):
+        for phi, theta, dd, t, c, s2, h in zip(ar, ma, d, tail, carry, sigma2, horizon):
             phi = np.asarray(phi, dtype=float)
             mean = forecast_path(np.asarray(t, dtype=float), phi, int(dd), h, c)
             se = np.sqrt(s2 * np.cumsum(psi_weights(phi, int(dd), h, theta) ** 2))
@@ -453,18 +453,20 @@ def _path_udf(h: int):
     return path
 
 
-def forecast_arima(models: DataFrame, horizon: int = 7, level: float = 0.95, keys=SERIES_KEYS) -> DataFrame:
+def forecast_arima(models: DataFrame, horizon: int | Column = 7, level: float = 0.95, keys=SERIES_KEYS) -> DataFrame:
     """``(*keys, step, ds, yhat, yhat_lower, yhat_upper)`` from fitted model rows, dated after ``last_ds``.
 
-    Each model row expands to ``horizon`` rows; the bounds are
+    Each model row expands to ``horizon`` rows, a number or a column of ``models``; the bounds are
     ``yhat -/+ z * sqrt(sigma2 * sum(psi_j^2, j < step))`` with psi from the AR
     polynomial times the differencing.
     """
-    if horizon < 1:
-        raise ValueError("horizon must be at least 1")
+    if isinstance(horizon, int):
+        if horizon < 1:
+            raise ValueError("horizon must be at least 1")
+        horizon = F.lit(horizon)
     z = NormalDist().inv_cdf(0.5 + level / 2.0)
     ok = models.where(F.col("status") == "ok")
-    paths = ok.select(*keys, "last_ds", _path_udf(horizon)("ar", "ma", "d", "tail", "carry", "sigma2").alias("_path"))
+    paths = ok.select(*keys, "last_ds", _path_udf()("ar", "ma", "d", "tail", "carry", "sigma2", horizon).alias("_path"))
     steps = paths.select(*keys, "last_ds", F.posexplode("_path").alias("_i", "_v"))
     return steps.select(
         *keys, (F.col("_i") + 1).alias("step"), F.date_add("last_ds", F.col("_i") + 1).alias("ds"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast import SERIES_KEYS
-from panelcast.functions.numeric import percent_text, round_half_even
+from panelcast.functions.numeric import nan_to_null, percent_text, round_half_even
 
 EPSILON = 1e-10
 
@@ -152,6 +152,25 @@ def accuracy_by_lead_time(issued: DataFrame, panel: DataFrame, keys=SERIES_KEYS)
         F.avg(F.when(bounded, F.col("y").between(F.col("lower_ci"), F.col("upper_ci")).cast("double"))).alias("coverage"))
 
 
+def accuracy_at_notice(issued: DataFrame, panel: DataFrame, notices=(1, 7, 30), keys=SERIES_KEYS) -> DataFrame:
+    """Accuracy of each model and series with the forecasts known ``notices`` days before the day forecast.
+
+    Known is the forecast issued last by the start of the date so many days earlier, then the one with the greatest id. If
+    it has no value there is no pair; no older one takes its place. All notices come from one aggregate per forecast
+    day, which combines before the shuffle, so no forecast is joined with a range of others.
+    """
+    issue = F.struct("issued_at", "forecast_id", nan_to_null("forecast").alias("forecast"))
+    known = issued.groupBy("model", *keys, "ds").agg(*[
+        F.max(F.when(F.col("issued_at") <= F.date_sub("ds", days).cast("timestamp_ntz"), issue)).alias(f"_{days}") for days in notices])
+    pairs = known.select("model", *keys, "ds", F.explode(F.array(*[
+        F.struct(F.lit(days).alias("notice_days"), F.col(f"_{days}.forecast").alias("forecast")) for days in notices])).alias("_k"))
+    actual = panel.select(*keys, "ds", "y").where("y IS NOT NULL")
+    error = F.col("forecast") - F.col("y")
+    return pairs.select("model", *keys, "ds", "_k.*").where("forecast IS NOT NULL").join(actual, [*keys, "ds"]).groupBy(
+        "model", *keys, "notice_days").agg(F.count("*").alias("n_pairs"), F.avg(F.abs(error)).alias("mae"),
+                                           F.sqrt(F.avg(error * error)).alias("rmse"), F.avg(error).alias("bias"))
+
+
 def pooled_accuracy(pairs: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Per model over all its pairs: distinct series, pairs, mae, rmse, masked mape and r2, unrounded."""
     aggs = metric_aggregates()

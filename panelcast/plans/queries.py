@@ -393,6 +393,14 @@ def forecast_run(spark, data_dir):
     return run_forecast_job(load_daily_panel(spark, data_dir), run_dir(spark, "forecast_run"))
 
 
+def forecast_across_gaps(spark, data_dir):
+    """Sales of missing days and of the next 7, by ARIMA(5,1,0) fitted to the known days of every series alone."""
+    from panelcast.models import gaps
+    from panelcast.sources.uploads import write_table
+    models = gaps.fit_across_gaps(load_daily_panel(spark, data_dir))
+    return gaps.unknown_days(write_table(models, f"{run_dir(spark, 'forecast_across_gaps')}/models"))
+
+
 def adf_test(spark, data_dir):
     """Augmented Dickey-Fuller test of every series: statistic, p-value and verdict at 5 percent."""
     from panelcast.models.adf import adf_test as test
@@ -589,6 +597,36 @@ def accuracy_by_lead_time(spark, data_dir):
                                           load_daily_panel(spark, data_dir))
 
 
+def accuracy_at_notice(spark, data_dir):
+    """Accuracy of each model and series with the forecasts known 1, 7 and 30 days before the day forecast."""
+    return evaluate.accuracy_at_notice(read_table(spark, data_dir, "issued_forecasts"), load_daily_panel(spark, data_dir))
+
+
+def quartiles_by_level(spark, data_dir):
+    """Approximate quartiles of daily sales in total, by store and by product, from one stored summary per series and month."""
+    from panelcast.store import quantiles
+    root = f"{run_dir(spark, 'quartiles_by_level')}/summaries"
+    quantiles.summarize_months(load_daily_panel(spark, data_dir), root)
+    return quantiles.quartiles_by_level(spark, root)
+
+
+def refresh_forecasts(spark, data_dir):
+    """7-day forecasts from the files that came before 2025-01-15, brought up to date with all files: only changed series are refitted."""
+    from panelcast.operators.panel import daily_panel
+    from panelcast.store.forecasts import refresh_forecasts as refresh
+    uploads, files = _uploads(spark, data_dir)
+    root = f"{run_dir(spark, 'refresh_forecasts')}/forecasts"
+    early = files.where(F.col("uploaded_at") < F.lit("2025-01-15").cast("timestamp_ntz"))
+    refresh(daily_panel(uploads.join(early, "file_name", "left_semi"), files), root)
+    return refresh(daily_panel(uploads, files), root)
+
+
+def reconciled_forecasts(spark, data_dir):
+    """7-day forecasts of series, stores and the total that add up; written as a table."""
+    from panelcast.plans.jobs import reconciled_forecasts as reconcile
+    return up.write_table(reconcile(load_daily_panel(spark, data_dir)), f"{run_dir(spark, 'reconciled_forecasts')}/forecasts")
+
+
 def forecast_by_level(spark, data_dir):
     """Total sales, each store's and each product's, 30 days ahead with ARIMA(1,1,1); written as a table."""
     from panelcast.plans.jobs import forecast_by_level as forecast
@@ -608,6 +646,16 @@ def champion_forecast(spark, data_dir):
     return write_table(forecasts, f"{folder}/forecasts")
 
 
+def infer_csv_schema(spark, data_dir):
+    """One schema for all CSV files that stores send, saved for later reads, and the files that conflict with it."""
+    from panelcast.sources import csv_schema
+    files = read_table(spark, data_dir, "raw_files").where(F.lower("file_name").endswith(".csv"))
+    folder = run_dir(spark, "infer_csv_schema")
+    types = up.write_table(csv_schema.infer_types(files), f"{folder}/types")
+    csv_schema.save_schema(types, f"{folder}/schema")
+    return types
+
+
 def load_raw_files(spark, data_dir):
     """One sales table from a mix of CSV files and workbooks; files that cannot be read are listed with a reason."""
     from panelcast.sources.raw_files import read_lines, sales_lines

@@ -497,6 +497,18 @@ CALENDAR_BASIC_SQL = f"""
 WITH {PANEL_CTE}
 SELECT store_id, product_id, ds, y, year(ds) AS year, month(ds) AS month, isodow(ds) - 1 AS day_of_week FROM panel"""
 
+# Forecasts as known some days before the day forecast: the latest issue by then, whatever came later.
+ACCURACY_AT_NOTICE_SQL = "WITH " + PANEL_CTE + """,
+known AS (
+  SELECT i.*, n.notice_days, row_number() OVER (PARTITION BY model, store_id, product_id, ds, notice_days
+                                                ORDER BY issued_at DESC, forecast_id DESC) AS rn
+  FROM issued_forecasts i, (SELECT unnest([1, 7, 30]) AS notice_days) n
+  WHERE issued_at <= ds - to_days(n.notice_days::INT))
+SELECT k.model, k.store_id, k.product_id, k.notice_days, count(*) AS n_pairs, avg(abs(forecast - y)) AS mae,
+       sqrt(avg((forecast - y) * (forecast - y))) AS rmse, avg(forecast - y) AS bias
+FROM known k JOIN panel p USING (store_id, product_id, ds)
+WHERE rn = 1 AND y IS NOT NULL AND forecast IS NOT NULL AND NOT isnan(forecast) GROUP BY ALL"""
+
 REFERENCE_SQL = {
     "upload_file_audit": UPLOAD_FILE_AUDIT_SQL,
     "ingest_sales_uploads": INGEST_SALES_UPLOADS_SQL,
@@ -561,6 +573,7 @@ REFERENCE_SQL = {
     "store_sales_forecast": STORE_SALES_FORECAST_SQL,
     "moving_average_backtest": MOVING_AVERAGE_BACKTEST_SQL,
     "winners_by_metric": WINNERS_BY_METRIC_SQL,
+    "accuracy_at_notice": ACCURACY_AT_NOTICE_SQL,
     "accuracy_by_lead_time": ACCURACY_BY_LEAD_TIME_SQL,
     "calendar_basic": CALENDAR_BASIC_SQL,
 }
