@@ -586,6 +586,17 @@ def train_and_register(spark, data_dir):
                     dt.datetime(2025, 1, 1), "arima", 30)
 
 
+def saturating_growth_backtest(spark, data_dir):
+    """Growth towards a capacity, proportional seasons and simulated 80 percent bounds, tested on each series' last 30 rows."""
+    from panelcast.models import growth
+    from panelcast.session import cut_lineage
+    split = cut_lineage(splits.split_last_n(load_daily_panel(spark, data_dir), 30).select(*PANEL, "split"))
+    test = split.where("split = 'test' AND y IS NOT NULL").select(*PANEL)
+    models = up.write_table(growth.fit_growth_models(split.where("split = 'train'")), f"{run_dir(spark, 'growth')}/models")
+    return test.join(growth.growth_forecasts(models, test), [*SERIES_KEYS, "ds"]).select(
+        *PANEL, "capacity", "trend", "yhat", "yhat_lower", "yhat_upper")
+
+
 def winners_by_metric(spark, data_dir):
     """The winning model of every series by MAE, RMSE, MAPE and R-squared, on stored forecasts."""
     return evaluate.winners_by_metric(_pairs(spark, data_dir))

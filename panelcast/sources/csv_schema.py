@@ -25,7 +25,8 @@ TYPES = {"BIGINT": "whole", "DOUBLE": "decimal", "DATE": "date"}
 
 
 def _is_whole(field: str) -> bool:
-    return bool(WHOLE.fullmatch(field)) and -2**63 <= int(field[:25]) < 2**63 and len(field.lstrip("+-0")) < 20
+    digits = field.lstrip("+-0")
+    return bool(WHOLE.fullmatch(field)) and len(digits) < 20 and int(digits or 0) < 2**63 + (field[0] == "-")
 
 
 def _is_date(field: str) -> bool:

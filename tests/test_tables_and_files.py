@@ -24,8 +24,15 @@ def test_any_split_order_and_repeat_of_merges_gives_one_table(spark, tmp_path):
             merge_into(root, spark.createDataFrame(rows[i::parts], DAILY_SCHEMA), str(i))
         tables.append(sorted(map(tuple, read_daily(spark, root).collect()), key=str))
     assert tables[0] == tables[1] == tables[2]
-    compact(spark, str(tmp_path / "five"), str(tmp_path / "small"))
-    assert sorted(map(tuple, read_daily(spark, str(tmp_path / "small")).collect()), key=str) == tables[0]
+    five = str(tmp_path / "five")
+    assert not compact(spark, five, after=5) and compact(spark, five, after=4) and not compact(spark, five, after=0)
+    assert sorted(map(tuple, read_daily(spark, five).collect()), key=str) == tables[0]
+    # One snapshot in place of five batches; later ones add to it.
+    assert all("/snapshot=" in path for path in read_daily(spark, five).inputFiles())
+    later = (0, 1, dt.date(2024, 1, 1), 7.0, "g", 1, dt.datetime(2024, 3, 1))
+    merge_into(five, spark.createDataFrame([later], DAILY_SCHEMA), "later")
+    changed = {tuple(r) for r in read_daily(spark, five).collect()} ^ set(tables[0])
+    assert later in changed and len(changed) <= 2
     assert read_daily(spark, str(tmp_path / "none")) is None
 
 
