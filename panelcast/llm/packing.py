@@ -1,10 +1,10 @@
 """Packing documents into fixed-length training sequences whose windows hold target source proportions.
 
 Deficit round-robin in closed form. Every source is a queue of tokens. In each
-mixing window a source may serve its quantum, the window's tokens times its
-target weight; what a window could not serve (fractions of a token, or a
-source that has run dry) is carried on. As the deficits are a function of how
-many tokens of the source have gone before, a token's window follows from its
+mixing window a source earns its quantum, the window's tokens times its
+target weight, and serves what it has earned in portions of 16 tokens; the rest is
+carried on, so small sources save up for a readable passage instead of serving single tokens. As the deficits are a
+function of how many tokens of the source have gone before, a token's window follows from its
 running position in its source's queue. Positions are running counts within
 each task plus the totals of earlier tasks, so deficits carry across windows and
 partitions without any sequential pass, and token ids are never shuffled.
@@ -30,10 +30,10 @@ from panelcast.llm.tokenizer import encode_whole, load_tokenizer, text_slices
 
 SEQUENCE_TOKENS = 2048
 WINDOW_SEQUENCES = 16
-MAX_SOURCES = 100_000
 PIECE_ROWS = 2_000
-# A source with less than this many tokens a window is served this many, so that its documents stay readable.
-LEAST_QUANTUM = 16
+PORTION = 16
+# The largest sources have queues of their own. All others are dealt to shared queues with a common target each.
+OWN_QUEUES, SHARED_QUEUES = 5_000, 500
 
 
 def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str,
@@ -67,25 +67,40 @@ def tokenize_queues(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
 
 
 class _Schedule:
-    """Where each source's tokens lie once the windows are laid end to end."""
+    """Where each queue's tokens lie once the windows are laid end to end."""
 
     def __init__(self, totals: np.ndarray, weights: np.ndarray, window_tokens: int):
-        self.totals, self.quantum = totals, np.maximum(weights * window_tokens, LEAST_QUANTUM)
+        self.totals, self.quantum = totals, weights / max(weights.sum(), 1e-300) * window_tokens
+        # Queues that earn equally serve in different windows.
+        self.ahead = PORTION * (np.arange(len(totals)) * 0.6180339887498949 % 1)
+        # Queues without a target are served in a window after all others.
+        earning = self.quantum > 0
+        self.last = int(((totals + PORTION)[earning] / self.quantum[earning]).max(initial=0)) + 1
 
-    def served(self, windows: np.ndarray) -> np.ndarray:
-        """Tokens that each source (column) has served before each window (row)."""
-        return np.minimum(self.totals, np.floor(windows[:, None] * self.quantum + 1e-6).astype(np.int64))
+    def earned(self, windows: np.ndarray, queues) -> np.ndarray:
+        """Tokens, in whole portions, that queues may have served before each window."""
+        return PORTION * np.floor((windows * self.quantum[queues] + self.ahead[queues]) / PORTION).astype(np.int64)
 
-    def cuts(self, source: int, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Queue positions where [begin, end) is cut by quanta, and the window of each part."""
-        q = self.quantum[source]
-        windows = np.arange(max(0, int(begin / q) - 1), int(end / q) + 2)
-        edges = np.floor(windows * q + 1e-6).astype(np.int64)
-        held = (edges[1:] > begin) & (edges[:-1] < end) & (edges[1:] > edges[:-1])
-        return np.maximum(edges[:-1][held], begin), windows[:-1][held]
+    def served(self, windows: np.ndarray) -> np.ndarray:
+        """Tokens that each queue (column) has served before each window (row)."""
+        earned = self.earned(windows[:, None], np.arange(len(self.totals)))
+        return np.minimum(self.totals, np.where(self.quantum > 0, earned, np.where(windows[:, None] > self.last, self.totals, 0)))
+
+    def cuts(self, queue: int, begin: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Queue positions where [begin, end) is cut between windows, and the window of each part."""
+        if not self.quantum[queue] > 0:
+            return np.array([begin]), np.array([self.last])
+        portions = np.arange(begin // PORTION, (end - 1) // PORTION + 1)
+        window = np.floor((PORTION * (portions + 1) - self.ahead[queue]) / self.quantum[queue]).astype(np.int64)
+        # Rounding may put a portion one window off.
+        for _ in range(2):
+            window -= self.earned(window, queue) > PORTION * portions
+            window += self.earned(window + 1, queue) <= PORTION * portions
+        first = np.flatnonzero(np.append(True, window[1:] != window[:-1]))
+        return np.maximum(PORTION * portions[first], begin), window[first]
 
     def positions(self, sources: np.ndarray, windows: np.ndarray, queued: np.ndarray) -> np.ndarray:
-        """Place in the whole stream of queue position ``queued`` of a source, which a given window serves."""
+        """Place in the whole stream of position ``queued`` of a queue, which a given window serves."""
         distinct, row = np.unique(windows, return_inverse=True)
         place = np.empty(len(windows), np.int64)
         for low in range(0, len(distinct), 256):
@@ -107,44 +122,49 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: st
     missing one, or all by default, is the source's own share, at which all sources run dry together.
 
     A null or empty text is one piece with the end id alone. A null source is a queue of its own, named "".
-    Repeated rows are packed once each. One row per source is held by the driver and every task: the
-    sources of a mixture are named collections, and more than ``MAX_SOURCES`` raise an error.
+    Repeated rows are packed once each. The driver and every task hold one row for each of the ``OWN_QUEUES`` largest
+    sources, those with a given weight, and the shared queues of all smaller ones.
     """
     spark = docs.sparkSession
     queues = tokenize_queues(docs, tokenizer_path, end_id, id_col, text_col, source_col)
     per_task = queues.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
-    totals = per_task.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"a mixture holds at most {MAX_SOURCES} sources")
-    names = {r["source"]: i for i, r in enumerate(totals)}
-    count = np.array([r["n"] for r in totals], np.int64)
-    share = count / max(1, count.sum())
-    target = np.array([(weights or {}).get(r["source"], s) for r, s in zip(totals, share)], float)
-    schedule = _Schedule(count, target / max(target.sum(), 1e-300), sequence_tokens * window_sequences)
+    totals = per_task.groupBy("source").agg(F.sum("n").alias("n"))
+    own = {r["source"] for r in totals.orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect()}
+    own = {source: i for i, source in enumerate(sorted(own | set(weights or {})))}
+    named = spark.createDataFrame(list(own.items()), "own string, number int")
+    queue = F.coalesce("number", len(own) + F.pmod(F.xxhash64("source"), F.lit(SHARED_QUEUES)).cast("int"))
+    per_task = written(per_task.join(named, F.col("source") == F.col("own"), "left").select("source", "part", "n", queue.alias("queue")))
+    count = np.zeros(len(own) + SHARED_QUEUES, np.int64)
+    for r in per_task.groupBy("queue").agg(F.sum("n").alias("n")).collect():
+        count[r["queue"]] = r["n"]
+    target = count / max(1, count.sum())
+    for source, weight in (weights or {}).items():
+        target[own[source]] = weight
+    schedule = _Schedule(count, target, sequence_tokens * window_sequences)
 
     earlier = written(per_task.selectExpr(
-        "source AS s", "part AS p", "sum(n) OVER (PARTITION BY source ORDER BY part) - n AS earlier"))
+        "source AS s", "part AS p", "queue", "sum(n) OVER (PARTITION BY queue ORDER BY source, part) - n AS earlier"))
     placed = queues.join(earlier, (F.col("source") == F.col("s")) & (F.col("part") == F.col("p")))
-    placed = placed.select("doc", "source", (F.col("before") + F.col("earlier")).alias("begin"), "tokens", "ids")
+    placed = placed.select("doc", "queue", (F.col("before") + F.col("earlier")).alias("begin"), "tokens", "ids")
 
     def cut(batches):
         for batch in batches:
             for low in range(0, batch.num_rows, PIECE_ROWS):
-                yield from _pieces(batch.slice(low, PIECE_ROWS), names, schedule, sequence_tokens, id_col)
+                yield from _pieces(batch.slice(low, PIECE_ROWS), schedule, sequence_tokens, id_col)
 
     schema = T.StructType([T.StructField(id_col, placed.schema["doc"].dataType), *T._parse_datatype_string(
         "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long").fields])
-    return placed.mapInArrow(cut, schema) if totals else spark.createDataFrame([], schema)
+    return placed.mapInArrow(cut, schema)
 
 
-def _pieces(batch: pa.RecordBatch, names: dict[str, int], schedule: _Schedule, sequence_tokens: int, id_col: str):
+def _pieces(batch: pa.RecordBatch, schedule: _Schedule, sequence_tokens: int, id_col: str):
     """Cut the documents of one batch at quanta, place the parts, and cut those at sequence ends."""
     row, source, window, queued, until = [], [], [], [], []
     begins, sizes = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-    for i, (name, begin, size) in enumerate(zip(batch.column(1).to_pylist(), begins, sizes)):
-        at, windows = schedule.cuts(names[name], begin, begin + size)
+    for i, (queue, begin, size) in enumerate(zip(batch.column(1).to_pylist(), begins, sizes)):
+        at, windows = schedule.cuts(queue, begin, begin + size)
         row.append(np.full(len(at), i))
-        source.append(np.full(len(at), names[name]))
+        source.append(np.full(len(at), queue))
         window.append(windows)
         queued.append(at)
         until.append(np.append(at[1:], begin + size))

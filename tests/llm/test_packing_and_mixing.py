@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.llm import packing
 from panelcast.llm.mixing import find_exponent, mix_sources, share_budget, tempered_weights
 from panelcast.llm.packing import assemble_sequences, crc32_of_ids, pack_documents, piece_digests
 from panelcast.llm.tokenizer import load_tokenizer
@@ -53,6 +54,46 @@ def test_windows_hold_the_target_proportions(docs):
     assert len(share) > 10 and all(abs(r["big"] - overall) < 0.05 for r in share)
 
 
+@pytest.mark.parametrize("small", [0, 2_000])
+def test_every_window_is_at_its_target_with_any_number_of_sources(spark, small):
+    encoder = load_tokenizer(TOKENIZER)
+    rows = [(i, "word " * (i % 90), f"large{i % 3}") for i in range(6_000)] + [(10_000 + i, "a few words", f"s{i}") for i in range(small)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    total = {}
+    for _, text, source in rows:
+        total[source] = total.get(source, 0) + len(encoder.ids(text)) + 1
+    # Given targets, the small sources among them; each large one runs dry at another time.
+    weights = {"large0": 0.5, "large1": 0.3, "large2": 0.17 if small else 0.2} | {f"s{i}": 0.03 / small for i in range(small)}
+    for given in (None, weights):
+        pieces = pack_documents(docs, TOKENIZER, 1, sequence_tokens=512, window_sequences=8, weights=given).join(
+            docs.select("doc_id", "source"), "doc_id").toPandas()
+        assert pieces["length"].sum() == sum(total.values())
+        target = given or {source: n / sum(total.values()) for source, n in total.items()}
+        windows = min(total[source] / (target[source] * 4_096) for source in ("large0", "large1", "large2"))
+        pieces["kind"] = pieces["source"].str.slice(0, 6).where(pieces["source"].str.startswith("large"), "small")
+        kinds = {"small": sum(v for s, v in target.items() if s.startswith("s"))} | {k: target[k] for k in ("large0", "large1", "large2")}
+        shares = pieces.groupby([pieces["sequence_id"] // 8, "kind"])["length"].sum().unstack(fill_value=0) / 4_096
+        assert windows > 20
+        for kind in shares.columns:
+            # Windows may be off by a few portions, and start some tokens before or after a sequence does.
+            assert (shares[kind][:int(windows) - 2] - kinds[kind]).abs().max() < 0.04, kind
+        assert pieces.groupby("source")["length"].sum().to_dict() == total
+
+
+def test_small_sources_beyond_the_own_queues_share_some(spark, monkeypatch):
+    monkeypatch.setattr(packing, "OWN_QUEUES", 3)
+    monkeypatch.setattr(packing, "SHARED_QUEUES", 4)
+    rows = [(i, "word " * (i % 20), f"s{i % 40}") for i in range(2_000)] + [(5_000, None, "none")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    pieces = pack_documents(docs, TOKENIZER, 1, sequence_tokens=128, window_sequences=2, weights={"none": 0.0}).toPandas()
+    pieces = pieces.sort_values(["sequence_id", "offset"])
+    assert (pieces.groupby("sequence_id")["length"].sum()[:-1] == 128).all() and pieces.iloc[-1]["doc_id"] == 5_000
+    # Every document is there once, without gaps.
+    parts = pieces.sort_values(["doc_id", "start"]).groupby("doc_id")
+    assert (parts["length"].sum() == parts["doc_tokens"].first()).all() and len(parts) == len(rows)
+    assert (parts["start"].shift(-1).dropna() == (pieces["start"] + pieces["length"]).loc[parts["start"].shift(-1).dropna().index]).all()
+
+
 def test_packing_nothing(docs):
     assert pack_documents(docs.limit(0), TOKENIZER, 1).count() == 0
 
