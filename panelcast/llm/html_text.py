@@ -5,7 +5,7 @@ its words (both hashed into vectors) and a few proportions, and passes over the
 block is judged by what stands before and after it as well.
 
 The network is trained on page layouts that :func:`layout_page` draws at random, in which every block's role is
-known. Training takes a few seconds and always gives the same weights; the weights go to the tasks with the function.
+known. Training takes about half a minute and always gives the same weights; the weights go to the tasks with the function.
 """
 
 from __future__ import annotations
@@ -43,13 +43,14 @@ LEAVES = frozenset(("p h1 h2 h3 h4 h5 h6 li dt dd thead tbody tfoot tr td th blo
 
 PATH_SIZE, WORD_SIZE, MEASURES = 320, 64, 6
 HIDDEN = 16
-PAGES_AT_ONCE = 128
+# Blocks in one run of the network, pages filled up to the longest one.
+BLOCKS_AT_ONCE = 16_384
 TRAINING_PAGES = 3_200
 SEED = 5
 
 
-# A comment, a declaration, or a tag. A quoted value may hold ">" but ends before the next "<" at the latest.
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""", re.S)
+# A comment, a declaration (both end with the page if they are not closed), or a tag. A quoted value may hold ">" but ends before the next "<" at the latest.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"'<]++|"[^"<]*+"|'[^'<]*+'|["'])*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -240,8 +241,10 @@ class BlockLabeller:
         """Chances for every block of every page; pages of similar length are run together."""
         out: list[np.ndarray] = [np.zeros(0)] * len(pages)
         order = [i for i in np.argsort([len(p) for p in pages], kind="stable") if len(pages[i])]
-        for low in range(0, len(order), PAGES_AT_ONCE):
-            run = order[low:low + PAGES_AT_ONCE]
+        while order:
+            # From the longest page down, so that a run's size is known from its first page.
+            run = order[-max(1, BLOCKS_AT_ONCE // len(pages[order[-1]])):]
+            del order[-len(run):]
             x, turned, _ = self._padded([pages[i] for i in run])
             scores = self._scores(x, turned)[0]
             for j, i in enumerate(run):
@@ -369,13 +372,21 @@ def layout_page(draw: random.Random) -> tuple[str, list[int]]:
     held = opened(*TEXT_HOLDERS)
     if draw.random() < 0.8:
         block(pick("h1 h1 h2"), words(draw.randrange(1, 12)), 1)
+    # Some articles shout, some are full of signs, and some say things again and again.
+    style, again, text = pick(("plain", "plain", "plain", "plain", "upper", "signs")), draw.random() < 0.1, ""
     for _ in range(draw.randrange(1, 5) ** 2):
         if draw.random() < 0.06:
             part(pick("advert share sidebar form notice"))
+        if not (again and text and draw.random() < 0.7):
+            text = words(int(math.exp(draw.uniform(0, 6))))
+            if style == "upper" and draw.random() < 0.7:
+                text = text.upper()
+            elif style == "signs":
+                text = re.sub(r" (?=[a-m])", pick((" # ", "!!! ", " * ", " | ", "... ", " $ ")), text)
         tag = pick("p p p p p p p h2 h3 li blockquote pre td div")
         wrap = {"li": "ul", "td": "table"}.get(tag, "")
         html.append(f"<{wrap}>" if wrap else "")
-        block(tag, words(int(math.exp(draw.uniform(0, 6)))), 1, 0.03)
+        block(tag, text, 1, 0.03)
         html.append(f"</{wrap}>" if wrap else "")
     inside = draw.random() < 0.25
     if inside:
@@ -401,12 +412,17 @@ def trained_labeller(pages: int = TRAINING_PAGES) -> BlockLabeller:
 
 
 def settled(blocks: list[Block], chances: np.ndarray) -> np.ndarray:
-    """Whether each block is main text. The blocks right inside one part of a page, other than its body, decide together."""
+    """Whether each block is main text. The blocks right inside one part of a page, other than its body, decide together.
+
+    Equal blocks of a part count once.
+    """
     odds = np.log(np.clip(chances, 1e-6, 1 - 1e-6) / np.clip(1 - chances, 1e-6, 1))
     part = np.array([b.part if b.path and any(not m.startswith(("html", "body")) and m.split(" ")[0] not in LEAVES
                                               for m in b.path) else -i - 1 for i, b in enumerate(blocks)])
     _, place = np.unique(part, return_inverse=True)
-    return np.bincount(place, odds)[place] >= 0
+    seen: set[tuple[int, str]] = set()
+    fresh = np.array([(key := (p, b.text)) not in seen and not seen.add(key) for p, b in zip(place.tolist(), blocks)])
+    return np.bincount(place, odds * fresh)[place] >= 0
 
 
 def main_texts(htmls: list[str], labeller: BlockLabeller) -> list[str]:
