@@ -2,23 +2,21 @@
 
 Hosts whose pages the rules allow are trusted seeds, hosts whose pages they block are blocked seeds, each in
 proportion to the share of their pages so judged. Trust follows links (personalised PageRank); distrust runs
-against them, to hosts that link to blocked ones. A page that no rule fits gets its host's verdict.
-
-Distrust is divided among all hosts that link to a blocked one, so its size says little where there are many. Whether
-a host is near enough to blocked ones is therefore judged by its reach, which only fades with each link.
+against them, to hosts that link to blocked ones. Distrust is divided by the linking host's own links, so it says how much of
+a host's linking leads to blocked hosts, however many others link there too. A page that no rule fits gets its host's
+verdict.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.session import cut_lineage
 
 DAMPING = 0.85
-ITERATIONS = 20
+# Scores are settled once no host gains this much in a round.
+LEAST_GAIN = 1e-4
 ROUNDS_PER_CHECKPOINT = 5
 BLOCK_SCORE = 0.5
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/"'?#\s>]+)"""
@@ -57,54 +55,44 @@ def host_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
         F.count("*").alias("n"))
 
 
-def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING,
-                  iterations: int = ITERATIONS) -> DataFrame:
+def spread_scores(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, least_gain: float = LEAST_GAIN) -> DataFrame:
     """``host``, ``trust`` and ``distrust``, where 1 is what a seed with all its pages judged gives itself.
 
-    ``seeds`` has ``host``, ``trusted`` and ``blocked``, each 0 to 1.
+    ``seeds`` has ``host``, ``trusted`` and ``blocked``, each 0 to 1. In every round hosts pass on what they gained in the one
+    before, until no gain reaches ``least_gain``; with a ``damping`` below 1 gains always die out. A trusted seed
+    keeps the distrust that reaches it to itself: a link to a trusted host is no fault.
     """
-    out = F.sum("n").over(Window.partitionBy("src"))
-    back = F.sum("n").over(Window.partitionBy("dst"))
-    edges = cut_lineage(links.select(F.lit("trust").alias("kind"), "src", "dst", (F.col("n") / out).alias("share")).union(
-        links.select(F.lit("distrust"), "dst", "src", F.col("n") / back)))
-    start = cut_lineage(seeds.select("host", F.explode(F.create_map(
-        F.lit("trust"), "trusted", F.lit("distrust"), "blocked")).alias("kind", "score")).where("score > 0"))
-    scores = start
-    for i in range(iterations if not edges.isEmpty() else 0):
-        passed = edges.join(scores.withColumnRenamed("host", "src"), ["kind", "src"]).select(
-            F.col("dst").alias("host"), "kind", (F.col("share") * F.col("score") * damping).alias("score"))
-        scores = start.select("host", "kind", "score").unionByName(passed).groupBy("host", "kind").agg(
-            F.sum("score").alias("score"))
-        if i % ROUNDS_PER_CHECKPOINT == ROUNDS_PER_CHECKPOINT - 1:
-            scores = cut_lineage(scores)
+    own = links.groupBy("src").agg(F.sum("n").alias("own")).withColumnRenamed("src", "host")
+    shares = links.join(own, F.col("src") == F.col("host")).withColumn("share", F.col("n") / F.col("own"))
+    edges = cut_lineage(shares.select(F.lit("trust").alias("kind"), F.col("src").alias("giver"), F.col("dst").alias("taker"), "share").union(
+        shares.select(F.lit("distrust"), "dst", "src", "share")).join(
+        seeds.select(F.col("host").alias("taker"), "trusted"), "taker", "left").withColumn(
+        "onward", F.when(F.col("kind") == "distrust", 1 - F.coalesce("trusted", F.lit(0.0))).otherwise(1.0)).drop("trusted"))
+    scores = cut_lineage(seeds.select("host", F.explode(F.create_map(
+        F.lit("trust"), "trusted", F.lit("distrust"), "blocked")).alias("kind", "score")).where("score > 0").withColumn(
+        "gain", F.col("score")))
+    settled = edges.isEmpty()
+    while not settled:
+        for _ in range(ROUNDS_PER_CHECKPOINT):
+            gain = F.col("share") * F.col("gain") * damping
+            passed = edges.join(scores.where("gain > 0").withColumnRenamed("host", "giver"), ["kind", "giver"]).select(
+                F.col("taker").alias("host"), "kind", gain.alias("score"), (gain * F.col("onward")).alias("gain"))
+            scores = scores.select("host", "kind", "score", F.lit(0.0).alias("gain")).union(passed).groupBy("host", "kind").agg(
+                F.sum("score").alias("score"), F.sum("gain").alias("gain"))
+        scores = cut_lineage(scores)
+        settled = scores.where(F.col("gain") >= least_gain).isEmpty()
     return scores.groupBy("host").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
         for kind in ("trust", "distrust")])
 
 
-def blocked_reach(links: DataFrame, seeds: DataFrame, least: float = BLOCK_SCORE, damping: float = DAMPING,
-                  iterations: int = ITERATIONS) -> DataFrame:
-    """``host`` and ``reach`` of hosts where it is at least ``least``: the largest ``blocked`` share of a seed that the
-    host's links lead to, times ``damping`` for each link on the way. Other hosts' links do not lessen it.
-    """
-    reach = cut_lineage(seeds.select("host", F.col("blocked").alias("reach")).where((F.col("reach") > 0) & (F.col("reach") >= least)))
-    # After so many links even a wholly blocked host is out of reach.
-    rounds = min(iterations, int(math.log(least) / math.log(damping) + 1e-9)) if 0 < least <= 1 else iterations
-    for _ in range(rounds if not links.isEmpty() else 0):
-        passed = links.join(reach.withColumnRenamed("host", "dst"), "dst").select(
-            F.col("src").alias("host"), (F.col("reach") * damping).alias("reach")).where(F.col("reach") >= least)
-        reach = cut_lineage(reach.unionByName(passed).groupBy("host").agg(F.max("reach").alias("reach")))
-    return reach
-
-
 def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "page_id", url_col: str = "url",
                 html_col: str = "html", block_score: float = BLOCK_SCORE) -> DataFrame:
     """One row per page: id, ``host``, ``path``, ``rule`` (or null) and ``verdict`` (``allow`` or ``block``).
 
     ``rules`` are pairs of a verdict and ``host/path``. A rule fits its host and all subdomains where the page's path
     starts with the rule's; the longest one decides. Other pages are blocked when their host's distrust is
-    above its trust, and its distrust or its reach is at least ``block_score``. A page whose url is null or has no
-    ``://`` is allowed.
+    above its trust and at least ``block_score``. A page whose url is null or has no ``://`` is allowed.
     Repeated rows get equal results; an empty table gives an empty one.
     """
     spark = pages.sparkSession
@@ -122,12 +110,8 @@ def filter_urls(pages: DataFrame, rules: list[tuple[str, str]], id_col: str = "p
     seeds = judged.where("host != ''").groupBy("host").agg(*[
         F.avg(F.when(F.col("ruled") == verdict, 1.0).otherwise(0.0)).alias(name)
         for verdict, name in (("allow", "trusted"), ("block", "blocked"))])
-    links = cut_lineage(host_links(own))
-    # Only distrusted hosts pass their reach on: a link to a trusted one is no fault.
-    distrusted = cut_lineage(spread_scores(links, seeds).where("distrust > trust").select("host", "distrust"))
-    reach = blocked_reach(links.join(distrusted.select(F.col("host").alias("src")), "src", "left_semi"),
-                          seeds.join(distrusted, "host", "left_semi"), block_score)
-    blocked = distrusted.join(reach, "host", "left").where(F.greatest("distrust", "reach") >= block_score).select(
+    scores = spread_scores(cut_lineage(host_links(own)), seeds)
+    blocked = scores.where((F.col("distrust") > F.col("trust")) & (F.col("distrust") >= block_score)).select(
         F.col("host").alias("blocked_host"))
     return judged.join(blocked, F.col("host") == F.col("blocked_host"), "left").select(
         F.col("id").alias(id_col), "host", "path", "rule", F.coalesce(

@@ -1,10 +1,13 @@
 import gzip
 import random
+import re
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
-from panelcast.llm.html_text import BlockLabeller, block_features, extract_text, layout_page, page_blocks, settled, trained_labeller
+from panelcast.llm.html_text import (BlockLabeller, block_features, extract_text, layout_page, main_texts, page_blocks, settled,
+                                     trained_labeller)
 from panelcast.llm.urls import filter_urls, spread_scores
 from panelcast.llm.warc import archived_pages, packed_record, read_archive, read_warc, write_warc
 
@@ -56,6 +59,33 @@ def test_text_after_a_self_closed_drawing_is_kept(icon):
     assert [b.text for b in page_blocks(html)] == ["One", "Two", "three", "Four"]
 
 
+def test_every_given_page_gives_its_article(data_root):
+    found = 0
+    for batch in pq.ParquetFile(f"{data_root}/sf0.1/pages.parquet").iter_batches(batch_size=500, columns=["html"]):
+        htmls = [html or "" for html in batch.column(0).to_pylist()]
+        for html, text in zip(htmls, main_texts(htmls, trained_labeller())):
+            article = re.search("<article[^>]*>(.*?)</article>", html, re.S)
+            if article:
+                assert text == "\n".join(block.text for block in page_blocks(article[1]))
+                found += 1
+    assert found > 2_000
+
+
+def test_an_unclosed_declaration_ends_with_the_page():
+    assert [b.text for b in page_blocks("<p>One<!x></p><p>Two" + "<!" * 500_000)] == ["One", "Two"]
+
+
+def test_one_long_page_does_not_stretch_the_others(monkeypatch):
+    sizes = []
+    padded = BlockLabeller._padded
+    monkeypatch.setattr(BlockLabeller, "_padded", staticmethod(lambda pages: sizes.append((len(pages), max(map(len, pages)))) or padded(pages)))
+    model = BlockLabeller()
+    width = model.weights["ahead_inputs"].shape[0]
+    chances = model.predict([np.zeros((n, width), np.float32) for n in [3] * 127 + [40_000, 0]])
+    assert [len(c) for c in chances] == [3] * 127 + [40_000, 0]
+    assert sizes == [(1, 40_000), (127, 3)]
+
+
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
 
 
@@ -99,7 +129,16 @@ def test_many_links_to_a_blocked_host_do_not_excuse_each_other(spark):
     assert {i for i, verdict in got.items() if verdict == "allow"} == {1, 2, 4}
 
 
-def test_scores_equal_matrix_iteration(spark):
+def test_one_bad_link_among_many_is_forgiven(spark):
+    links = "".join(f"<a href='https://site{i}.com/'>x</a>" for i in range(500))
+    rows = [(1, "https://bad.net/", ""), (2, "https://portal.com/", links + "<a href='https://bad.net/'>x</a>"),
+            (3, "https://half.com/", "<a href='https://bad.net/'>x</a><a href='https://ok.com/'>x</a>")]
+    got = {r["page_id"]: r["verdict"] for r in filter_urls(
+        spark.createDataFrame(rows, "page_id long, url string, html string"), RULES).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow"}
+
+
+def test_scores_solve_the_equations_of_both_graphs(spark):
     draw = np.random.default_rng(1)
     n = 12
     links = np.where(draw.random((n, n)) < 0.3, draw.integers(1, 5, (n, n)), 0)
@@ -110,13 +149,13 @@ def test_scores_equal_matrix_iteration(spark):
         spark.createDataFrame(rows, "src string, dst string, n long"),
         spark.createDataFrame([(f"h{i}", *map(float, s)) for i, s in enumerate(seeds)],
                               "host string, trusted double, blocked double")).collect()}
-    ahead = links / np.maximum(links.sum(1, keepdims=True), 1)
-    back = links.T / np.maximum(links.T.sum(1, keepdims=True), 1)
-    trust, distrust = seeds[:, 0], seeds[:, 1]
-    for _ in range(20):
-        trust, distrust = seeds[:, 0] + 0.85 * trust @ ahead, seeds[:, 1] + 0.85 * distrust @ back
+    share = links / np.maximum(links.sum(1, keepdims=True), 1)
+    trust = np.linalg.solve(np.eye(n) - 0.85 * share.T, seeds[:, 0])
+    # Trusted seeds pass on only what they started with.
+    received = np.linalg.solve(np.eye(n) - 0.85 * share * (1 - seeds[:, 0]), 0.85 * share @ seeds[:, 1])
+    distrust = seeds[:, 1] + received
     for i in range(n):
-        assert np.allclose(got.get(f"h{i}", (0, 0)), (trust[i], distrust[i]))
+        assert np.allclose(got.get(f"h{i}", (0, 0)), (trust[i], distrust[i]), atol=1e-3)
 
 
 def test_archive_round_trip(spark, tmp_path):
