@@ -68,9 +68,9 @@ def near_in_blocks(left: np.ndarray, right: np.ndarray, min_cosine: float = MIN_
 
 
 def _tile(rows: pd.DataFrame, min_cosine: float) -> pd.DataFrame:
-    """Links within one block, or between two: for each linked vector its weighted count and its group's smallest id."""
+    """Links within one block, or between two: for each linked vector its weighted count and its group's smallest number."""
     own = rows["block"].to_numpy() == rows["low"].iloc[0]
-    ids, copies = rows["first"].to_numpy(np.int64), rows["copies"].to_numpy(np.int64)
+    ids, copies = rows["number"].to_numpy(np.int64), rows["copies"].to_numpy(np.int64)
     vectors = np.stack([np.asarray(v, np.float64) for v in rows["vector"]])
     # Scaled first, so that the squares of very large or small components stay in range.
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)
@@ -105,7 +105,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Vectors of equal labels are linked at a cosine of ``min_cosine`` or more, in double precision. A vector that is
     null, empty or zero, holds null or non-finite components, or has no label, links with nothing. Vectors of different
     lengths never link. Equal vectors are handled as one, however many there are. Ids are whole numbers; rows
-    that repeat an id count as vectors of their own. An empty table gives an empty result.
+    that repeat an id count as vectors of their own. A vector without an id counts as well, but no component is named after
+    it: alone, its component is null. An empty table gives an empty result.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"),
                           F.col(vector_col).cast("array<double>").alias("vector"))
@@ -113,26 +114,31 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     sound = F.coalesce(F.col("label").isNotNull() & F.exists("vector", lambda x: x != 0) & ~unusable, F.lit(False))
     key = F.when(sound, F.xxhash64("vector"))
     rows = rows.withColumn("key", key)
+    # Each distinct vector gets a number of its own, as ids may be missing or repeat.
     classes = cut_lineage(rows.where("key IS NOT NULL").groupBy("label", "key", "vector").agg(
-        F.min("id").alias("first"), F.count("*").alias("copies")))
+        F.min("id").alias("first"), F.count("*").alias("copies")).withColumn("number", F.monotonically_increasing_id()))
     width = F.size("vector")
     sizes = classes.groupBy("label", width.alias("width")).agg(
         F.ceil(F.count("*") / block_vectors).cast("int").alias("blocks"))
     dealt = classes.withColumn("width", width).join(sizes, ["label", "width"]).withColumn(
-        "block", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
+        "block", F.pmod(F.xxhash64("number"), F.col("blocks")).cast("int"))
     tiles = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "label", "width", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "block", "first", "copies", "vector")
+        "block", "number", "copies", "vector")
     found = cut_lineage(tiles.groupBy("label", "width", "low", "high").applyInPandas(
         lambda tile: _tile(tile, min_cosine), "node long, group long, links long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("node", "group"), "node", "group")
-    named = classes.select(F.col("label").alias("l"), F.col("key").alias("k"), F.col("vector").alias("v"), "first", "copies")
-    named = named.join(links, F.col("first") == F.col("node"), "left").drop("node")
-    named = named.join(groups, F.col("first") == F.col("node"), "left")
+    named = classes.select(F.col("label").alias("l"), F.col("key").alias("k"), F.col("vector").alias("v"), "number", "first", "copies")
+    named = named.join(links, F.col("number") == F.col("node"), "left").drop("node")
+    named = named.join(groups, F.col("number") == F.col("node"), "left").drop("node")
+    # A component is named after its smallest id; a vector without links is its own.
+    smallest = named.where("component IS NOT NULL").groupBy(F.col("component").alias("c")).agg(F.min("first").alias("smallest"))
+    named = named.join(smallest, F.col("component") == F.col("c"), "left").withColumn(
+        "component", F.when(F.col("c").isNotNull(), F.col("smallest")).otherwise(F.col("first")))
     joined = rows.join(named, (F.col("label") == F.col("l")) & (F.col("key") == F.col("k"))
                        & (F.col("vector") == F.col("v")), "left")
-    component = F.coalesce("component", "first", "id")
+    component = F.when(F.col("k").isNotNull(), F.col("component")).otherwise(F.col("id"))
     return joined.select(
         F.col("id").alias(id_col), (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        component.alias("component_id"), (F.col("id") == component).alias("kept"))
+        component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))

@@ -95,3 +95,12 @@ def test_vector_links_equal_all_cosines(spark, data_root):
         assert r["n_links"] == sum(r["vec_id"] in link for link in links)
         assert r["component_id"] == group[r["vec_id"]] and r["kept"] == (r["vec_id"] == r["component_id"])
     assert near_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_without_an_id_and_with_a_repeated_one(spark):
+    near, far = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0]
+    rows = [(None, near), (7, [1.0, 0.0, 0.12]), (9, near), (7, far), (None, [-1.0, -1.0, 5.0]), (None, None)]
+    vectors = spark.createDataFrame([(*row, 1) for row in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted(map(tuple, near_vectors(vectors).collect()), key=str)
+    assert got == sorted([(None, 2, 7, False), (7, 2, 7, True), (9, 2, 7, False), (7, 0, 7, True), (None, 0, None, True),
+                          (None, 0, None, True)], key=str)
