@@ -23,6 +23,7 @@ MAX_GRAM = 3
 PROFILE_GRAMS = 400
 MAX_TRAINING_DOCS = 4_000
 GRAM_BITS = 21
+COUNTED_CHARS = 500_000
 
 
 @functools.lru_cache(maxsize=1)
@@ -36,19 +37,26 @@ def gram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
     Case is ignored; anything between two words counts as one space, as do both ends of the text.
     """
-    points = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
-    letter = _letters()[points]
-    kept = letter.copy()
-    kept[0] = True
-    kept[1:] |= letter[:-1]
-    points = np.where(letter, points, 32)[kept]
-    if len(points) < 2:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    grams, longer = [points[points != 32]], points
-    for n in range(1, MAX_GRAM):
-        longer = (longer[:-1] << GRAM_BITS) | points[n:]
-        grams.append(longer)
-    return np.unique(np.concatenate(grams), return_counts=True)
+    found = []
+    # What comes before a stretch of text: up to two letters, after a space where there was anything else.
+    before = np.array([32])
+    for low in range(0, len(text) + 1, COUNTED_CHARS):
+        part = text[low:low + COUNTED_CHARS].lower() + " " * (low + COUNTED_CHARS > len(text))
+        points = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
+        letter = _letters()[points]
+        points = np.concatenate([before, np.where(letter, points, 32)])
+        points = points[np.append(True, (points[1:] != 32) | (points[:-1] != 32))]
+        new = len(before)
+        grams = []
+        for n in range(MAX_GRAM):
+            longer = points if n == 0 else (longer[:-1] << GRAM_BITS) | points[n:]
+            # Those that end in what came before are counted already.
+            grams.append(longer[max(0, new - n):])
+        grams[0] = grams[0][grams[0] != 32]
+        found.append(np.unique(np.concatenate(grams), return_counts=True))
+        before = points[-MAX_GRAM + 1:]
+    grams, place = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([c for _, c in found]), len(grams)).astype(np.int64)
 
 
 def _ranked(grams: np.ndarray, counts: np.ndarray, top: int) -> np.ndarray:

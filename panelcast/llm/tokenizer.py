@@ -5,7 +5,8 @@ encoded in overlapping chunks with token offsets, so that memory and the time
 of one call stay bounded. Two neighbouring chunks are spliced at a boundary
 that is proven stable: both encodings start a token there, the character is a
 space or line break after a visible character (no supported tokenizer has a
-token that reaches across such a place), and the tokens after it agree. Where
+token that reaches across such a place) or, for byte-level tokenizers, a letter after an ideographic
+full stop or comma, and the tokens after it agree. Where
 the overlap holds no such place it is doubled, up to encoding the rest at once.
 """
 
@@ -33,6 +34,9 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 class _BytePairs:
     """Byte-level BPE through tiktoken: the same ids as the tokenizers library, several times faster."""
 
+    # Signs that never share a token with the letter after them.
+    stops = "\u3002\u3001"
+
     def __init__(self, model: dict, added: dict[str, int]):
         import tiktoken
 
@@ -57,6 +61,8 @@ class _BytePairs:
 class _TokenizersFile:
     """Any other tokenizer file of the tokenizers library."""
 
+    stops = ""
+
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
@@ -76,6 +82,8 @@ class _TokenizersFile:
 class _SentencePieces:
     """A sentencepiece model; its pieces mark spaces at their front, so a word's piece starts at the space."""
 
+    stops = ""
+
     def __init__(self, path: str):
         import sentencepiece
 
@@ -129,7 +137,7 @@ def load_tokenizer(path: str):
     return _TokenizersFile(path)
 
 
-def _splice_point(text: str, left: tuple, right: tuple, start: int) -> tuple[int, int] | None:
+def _splice_point(text: str, left: tuple, right: tuple, start: int, stops: str) -> tuple[int, int] | None:
     """Token counts (of left, of right) before the last stable common boundary, or None.
 
     Both sides are (ids, starts) with starts counted in ``text``; the overlap begins at ``start``.
@@ -139,7 +147,8 @@ def _splice_point(text: str, left: tuple, right: tuple, start: int) -> tuple[int
     for p, i, j in zip(common[::-1], in_a[::-1], in_b[::-1]):
         if p <= start:
             return None
-        if text[p] not in " \n" or text[p - 1].isspace():
+        after_word = text[p] in " \n" and not text[p - 1].isspace()
+        if not after_word and not (text[p - 1] in stops and text[p].isalpha()):
             continue
         n = AGREEING_TOKENS
         if i + n < len(ids_a) and j + n <= len(ids_b) and (ids_a[i:i + n] == ids_b[j:j + n]).all():
@@ -163,7 +172,7 @@ def encode_whole(encoder, text: str, chunk_chars: int = CHUNK_CHARS, overlap_cha
             next_end = min(len(text), end + max(chunk_chars, overlap))
             next_ids, next_starts = encoder.ids_and_starts(text[next_begin:next_end])
             next_starts = next_starts + next_begin
-            cut = _splice_point(text, (ids, starts), (next_ids, next_starts), next_begin)
+            cut = _splice_point(text, (ids, starts), (next_ids, next_starts), next_begin, encoder.stops)
             if cut:
                 done.append(ids[:cut[0]])
                 ids, starts = next_ids[cut[1]:], next_starts[cut[1]:]

@@ -23,6 +23,15 @@ def test_text_without_any_stable_place_is_encoded_whole():
     assert list(encode_whole(encoder, text, 300, 40)) == list(encoder.ids(text))
 
 
+def test_long_text_without_spaces_is_spliced_after_its_stops(monkeypatch):
+    encoder, draw, sizes = load_tokenizer(f"{FOLDER}/byte_bpe_50k.json"), random.Random(5), []
+    text = "".join("".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(draw.randrange(1, 30))) + draw.choice("。、") for _ in range(900))
+    expected, plain = list(encoder.ids(text)), encoder.ids_and_starts
+    monkeypatch.setattr(encoder, "ids_and_starts", lambda part: sizes.append(len(part)) or plain(part))
+    assert list(encode_whole(encoder, text, 600, 80)) == expected
+    assert len(sizes) > 15 and max(sizes) < 1_500
+
+
 def test_byte_level_ids_are_those_of_the_tokenizers_library():
     from tokenizers import Tokenizer
 
