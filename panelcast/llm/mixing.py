@@ -108,6 +108,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     dealt = rows.join(plan.select("source", "blocks"), "source").withColumn(
         "block", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks"))).drop("blocks")
+    # A large source is spread by its blocks from here on.
+    dealt = dealt.repartition("source", "block")
     blocks = dealt.groupBy("source", "block").agg(F.sum("tokens").alias("size")).join(plan, "source")
     epochs = F.sequence(F.lit(0), F.greatest(F.lit(0), F.ceil(F.col("quota") / F.col("total") - 1e-9) - 1).cast("int"))
     blocks = blocks.withColumn("epoch", F.explode(epochs)).withColumn(
