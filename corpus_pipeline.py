@@ -51,20 +51,34 @@ def least_scores(docs: DataFrame, rows: DataFrame) -> dict[str, float]:
     return {r["lang_pred"]: LANGUAGE_SCORE_SHARE * r["low"] for r in scores.collect()}
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """Documents with ``_row``, their id and a hash of their text: ids may repeat with other texts."""
+    return docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("hash")))
+
+
+def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Documents whose ``_row`` is not among ``rejected``. Only ids and hashes are written."""
+    rows = written(rejected.select(F.col("_row.doc_id").alias("_id"), F.col("_row.hash").alias("_hash")).distinct())
+    keyed = with_row(docs)
+    return keyed.join(rows, keyed["_row.doc_id"].eqNullSafe(rows["_id"]) & (keyed["_row.hash"] == rows["_hash"]), "left_anti").select(
+        *docs.columns)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the text rules, and those of sources that mostly fail them."""
-    return without(docs, quality.judge_documents(docs).where("NOT kept"))
+    judged = quality.judge_documents(with_row(docs), id_col="_row")
+    return without_rows(docs, judged.where("NOT kept"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every near-duplicate group, and that once if its row is repeated."""
-    groups = written(simhash.near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS))
-    kept = without(docs, groups.where("doc_id != component_id"))
-    repeated = written(groups.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    groups = written(simhash.near_duplicates(with_row(docs).select("_row", "text"), "_row", shingle_words=SHINGLE_WORDS, max_bits=MAX_BITS))
+    kept = without_rows(docs, groups.where("_row != component_id"))
+    repeated = written(groups.groupBy("_row").count().where("count > 1").select("_row"))
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(*docs.columns))
+    return without_rows(kept, repeated).unionByName(
+        with_row(kept).join(repeated, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def even_out_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
