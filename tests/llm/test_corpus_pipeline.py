@@ -42,6 +42,17 @@ def test_a_repeated_row_is_kept_once(spark, data_root):
     assert sorted(r["doc_id"] for r in twice.collect()) == sorted(r["doc_id"] for r in once.collect())
 
 
+def test_texts_that_share_an_id_are_judged_one_by_one(spark):
+    # Made-up documents: one id names a good text, a copy of another document, and an empty text.
+    good, other = (" ".join(f"{w}{i}" for i in range(200)) for w in ("word", "term"))
+    rows = [(1, other, "en", "s"), (5, good, "en", "s"), (5, other, "en", "s"), (5, "", "en", "s"), (None, good + " end", "en", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted((r for r in rows if r[1]), key=str)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.where("doc_id IS NOT NULL"), "")
+    assert sorted(map(tuple, kept.collect())) == sorted([rows[0], rows[1], rows[3]])
+
+
 def test_stages_on_no_rows(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
