@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import base64
 import functools
-import heapq
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.llm.tokenizer import BYTE_LEVEL_PATTERN, text_slices
+from panelcast.llm.tokenizer import text_slices
 
+# The split pattern of byte-level vocabularies, with its most frequent case, words of letters, put first.
+WORD_PATTERN = r""" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 STRETCH_CHARS = 1_000_000
 LOOKUP_WORDS = 100_000
 REMEMBERED_WORDS = 500_000
@@ -97,7 +99,7 @@ class PerfectHash:
 class BytePairs:
     """Encodes and decodes with the merge ranks of a vocabulary, which are also its ids."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = BYTE_LEVEL_PATTERN):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = WORD_PATTERN):
         self._ranks, self._pattern = ranks, regex.compile(pattern)
         self._token = {i: token for token, i in ranks.items()}
         tokens = list(ranks)
@@ -135,34 +137,37 @@ class BytePairs:
         size, rank_of = len(word), self._ranks.get
         # Parts are linked by where they end and where the one before them starts; 0 as an end marks a part merged away.
         end, before = [*range(1, size + 1), 0], list(range(-1, size))
-        heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := rank_of(word[i:i + 2])) is not None]
-        heapq.heapify(heap)
+        # Rank, start and end of a pair of neighbours in one number, which is quicker to compare than three.
+        bits = size.bit_length()
+        mask = (1 << bits) - 1
+        heap = [(rank << bits | i) << bits | i + 2 for i in range(size - 1) if (rank := rank_of(word[i:i + 2])) is not None]
+        heapify(heap)
         while heap:
-            _, i, until = heapq.heappop(heap)
+            pair = heappop(heap)
+            i, until = pair >> bits & mask, pair & mask
             middle = end[i]
             if not middle or middle == until or end[middle] != until:
                 continue
             end[i], end[middle], before[until] = until, 0, i
             left, right = before[i], end[until]
             if left >= 0 and (rank := rank_of(word[left:until])) is not None:
-                heapq.heappush(heap, (rank, left, until))
+                heappush(heap, (rank << bits | left) << bits | until)
             if right and (rank := rank_of(word[i:right])) is not None:
-                heapq.heappush(heap, (rank, i, right))
+                heappush(heap, (rank << bits | i) << bits | right)
         parts, i = [], 0
         while i < size:
             parts.append(self._ranks[word[i:end[i]]])
             i = end[i]
         return parts
 
-    def _remembered(self, word: bytes) -> list[int]:
-        found = self._merged.get(word)
-        if found is None:
+    def _merge_once(self, word: bytes) -> list[int]:
+        """Merge a word and remember its parts, as most words come again."""
+        parts = self.merge(word)
+        if len(word) < 256:
             if len(self._merged) >= REMEMBERED_WORDS:
                 self._merged.clear()
-            found = self.merge(word)
-            if len(word) < 256:
-                self._merged[word] = found
-        return found
+            self._merged[word] = parts
+        return parts
 
     def _whole_tokens(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The id of every span that is a token, -1 for others."""
@@ -186,7 +191,8 @@ class BytePairs:
         starts = np.append(0, ends)[:-1].astype(np.int64)
         whole = self._whole_tokens(raw, starts, ends)
         missed = np.flatnonzero(whole < 0)
-        merged = [self._remembered(text[a:b]) for a, b in zip(starts[missed].tolist(), ends[missed].tolist())]
+        others = [text[a:b] for a, b in zip(starts[missed].tolist(), ends[missed].tolist())]
+        merged = [self._merged.get(word) or self._merge_once(word) for word in others]
         count = np.ones(len(words), np.int64)
         count[missed] = np.fromiter(map(len, merged), np.int64, len(merged))
         ids = np.repeat(whole, count)
