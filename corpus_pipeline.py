@@ -57,10 +57,17 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def without_rows(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose ``_row`` is not among ``rejected``. Only ids and hashes are written."""
-    rows = written(rejected.select(F.col("_row.doc_id").alias("_id"), F.col("_row.hash").alias("_hash")).distinct())
-    keyed = with_row(docs)
-    return keyed.join(rows, keyed["_row.doc_id"].eqNullSafe(rows["_id"]) & (keyed["_row.hash"] == rows["_hash"]), "left_anti").select(
+    """Documents whose ``_row`` is not among ``rejected``.
+
+    Where an id names one document, as it should, the id alone decides; only ids are written and compared then.
+    """
+    several = written(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("_id")))
+    if several.isEmpty():
+        return without(docs, rejected.select("_row.doc_id"))
+    shared = rejected["_row.doc_id"].eqNullSafe(several["_id"])
+    rows = written(rejected.join(several, shared, "left_semi").select("_row.*").distinct().toDF("_id", "_hash"))
+    kept = with_row(without(docs, rejected.join(several, shared, "left_anti").select("_row.doc_id")))
+    return kept.join(rows, kept["_row.doc_id"].eqNullSafe(rows["_id"]) & (kept["_row.hash"] == rows["_hash"]), "left_anti").select(
         *docs.columns)
 
 
