@@ -91,3 +91,16 @@ def test_additive_components_sum_and_recover_weekly_wave(spark):
     truth = [100 + 0.05 * (364 + s) + 15 * math.sin(2 * math.pi * (364 + s) / 7) for s in out["step"]]
     assert np.max(np.abs(out["yhat"].to_numpy() - np.array(truth))) < 3.0
     assert (out["yhat_lower"] < out["yhat"]).all() and (out["yhat"] < out["yhat_upper"]).all()
+
+
+def test_series_of_any_length_are_fitted_together_as_if_alone():
+    series = [_ar_series(phi, n, s, seed) for seed, (phi, n, s) in enumerate([
+        ([0.5, -0.3], 9, 1.0), ([0.9, -0.2], 40, 1e4), ([-0.6, 0.1], 90, 1e-3)])]
+    phi, s2, loglik, converged = arima.fit_ar_many(series, 2)
+    assert converged.all()
+    for i, x in enumerate(series):
+        assert loglik[i] == pytest.approx(_brute_loglik(x, phi[i], s2[i]), rel=1e-9)
+        alone = arima.fit_ar_exact(x, 2)
+        assert phi[i] == pytest.approx(alone[0], abs=1e-6)
+        for other in phi[i] + np.random.RandomState(i).normal(0, 0.01, (10, 2)):
+            assert _brute_loglik(x, other, s2[i]) <= loglik[i] + 1e-9
