@@ -76,6 +76,23 @@ def test_estimates_of_missing_and_future_days(spark):
     assert width[1] > width[0] > width[3]
 
 
+def test_series_with_gaps_are_fitted_together_as_if_alone():
+    draw = np.random.default_rng(5)
+    series = [np.cumsum(draw.normal(size=n)) for n in (12, 60, 150)]
+    for y, holes in zip(series, ([1, 2, 9], [], [*range(20, 40), 70, 72, 147])):
+        y[holes] = np.nan
+    phi, converged = gaps.fit_known_many(series, 3)
+    assert converged.all()
+    for y, one in zip(series, phi):
+        best = gaps.Gaps(y, 3).loglik(one)[0]
+        assert best == pytest.approx(gaps.fit_known(y, 3)[2], abs=1e-6)
+        for other in one + draw.normal(0, 0.01, (10, 3)):
+            try:
+                assert gaps.Gaps(y, 3).loglik(other)[0] <= best + 1e-6
+            except np.linalg.LinAlgError:
+                pass  # not stationary
+
+
 def test_trees_learn_what_a_missing_feature_means(spark):
     draw = np.random.default_rng(2)
     rows = [(None if i % 5 == 0 else float(draw.normal()), float("nan") if i % 7 == 0 else 1.0, i % 2 == 0) for i in range(700)]
