@@ -191,3 +191,20 @@ def test_champions_are_refitted_and_forecast(spark, panel, tmp_path):
         found = jobs.forecast_champions(panel, champions, str(tmp_path), WHEN, 5).toPandas()
     assert len(found) == 25 and found.groupby("store_id")["model"].first().to_dict() == names
     assert found[found["store_id"] == 9]["yhat"].isna().all() and found[found["store_id"] != 9]["yhat"].notna().all()
+
+
+def test_mixed_models_of_several_series_are_fitted_together_as_if_alone():
+    draw = np.random.default_rng(4)
+    series = []
+    for n, ar, ma in ((12, 0.3, 0.2), (80, 0.6, -0.4), (150, -0.5, 0.7)):
+        e = draw.normal(size=n + 1)
+        x = e[1:] + ma * e[:-1]
+        for t in range(1, n):
+            x[t] += ar * x[t - 1]
+        series.append(x)
+    for x, (phi, theta, s2, loglik, _) in zip(series, arima.fit_first_order_many(series, 1)):
+        assert loglik == pytest.approx(arima.fit_arma_exact(x, 1, 1)[3], abs=1e-6)
+        assert -arima.negloglik(x, phi, s2, theta) == pytest.approx(loglik, abs=1e-9)
+        for a, b in draw.normal(0, 0.02, (10, 2)):
+            if abs(phi[0] + a) < 1:
+                assert -arima.negloglik(x, phi + a, s2, np.clip(theta + b, -1, 1)) <= loglik + 1e-4
