@@ -104,3 +104,11 @@ def test_series_of_any_length_are_fitted_together_as_if_alone():
         assert phi[i] == pytest.approx(alone[0], abs=1e-6)
         for other in phi[i] + np.random.RandomState(i).normal(0, 0.01, (10, 2)):
             assert _brute_loglik(x, other, s2[i]) <= loglik[i] + 1e-9
+
+
+def test_squared_errors_of_nested_regressions():
+    draw = np.random.RandomState(1)
+    x, z = draw.normal(size=(40, 5)) * [1, 1e4, 1, 10, 1], draw.normal(size=40)
+    for table in (x, np.column_stack([x, x[:, 1] - x[:, 0]])):
+        direct = [np.sum((z - table[:, :k] @ np.linalg.lstsq(table[:, :k], z, rcond=None)[0]) ** 2) for k in range(1, table.shape[1] + 1)]
+        assert adf.squared_errors(table, z) == pytest.approx(direct, rel=1e-9)
