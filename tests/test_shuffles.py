@@ -49,3 +49,9 @@ def test_upload_rows_are_classified_in_one_shuffle(spark, upload_dir, no_broadca
     assert _shuffles(rejected) == ["file_name", "file_name"]
     assert {(r["file_name"], r["line_no"], r["reason"]) for r in rejected.collect()} == {
         ("a.csv", 2, "bad_date"), ("b.csv", 1, "unknown_file"), (None, 1, "unknown_file")}
+
+
+def test_repeated_rows_are_found_within_their_file(spark, upload_dir):
+    distinct = queries.drop_repeated_rows(spark, upload_dir)
+    assert _shuffles(distinct) == ["file_name"]
+    assert distinct.count() == 5
