@@ -55,3 +55,10 @@ def test_repeated_rows_are_found_within_their_file(spark, upload_dir):
     distinct = queries.drop_repeated_rows(spark, upload_dir)
     assert _shuffles(distinct) == ["file_name"]
     assert distinct.count() == 5
+
+
+def test_upload_table_is_cleaned_within_files_then_series(spark, upload_dir):
+    clean = queries.clean_upload_table(spark, upload_dir)
+    assert _shuffles(clean) == ["store_id, product_id", "file_name"]
+    assert sorted((str(r["file_name"]), r["line_no"], r["sales_amount"]) for r in clean.collect()) == [
+        ("None", 1, 8.0), ("a.csv", 1, 5.0), ("a.csv", 3, 7.0), ("b.csv", 1, 7.0)]
