@@ -62,3 +62,11 @@ def test_upload_table_is_cleaned_within_files_then_series(spark, upload_dir):
     assert _shuffles(clean) == ["store_id, product_id", "file_name"]
     assert sorted((str(r["file_name"]), r["line_no"], r["sales_amount"]) for r in clean.collect()) == [
         ("None", 1, 8.0), ("a.csv", 1, 5.0), ("a.csv", 3, 7.0), ("b.csv", 1, 7.0)]
+
+
+def test_dates_are_strict_without_a_formatted_parse(spark):
+    texts = {"2024-2-9": dt.date(2024, 2, 9), "2024-02-29": dt.date(2024, 2, 29), "2023-02-29": None, "2024-13-01": None,
+             "2024-01-05\n": None, " 2024-01-05": None, "0000-01-01": None, "24-01-05": None, "2024-01": None, "": None}
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", strict_date("text").alias("ds"))
+    assert "gettimestamp" not in _plan(found)
+    assert {r["text"]: r["ds"] for r in found.collect()} == texts
