@@ -64,6 +64,14 @@ def test_upload_table_is_cleaned_within_files_then_series(spark, upload_dir):
         ("None", 1, 8.0), ("a.csv", 1, 5.0), ("a.csv", 3, 7.0), ("b.csv", 1, 7.0)]
 
 
+def test_median_fill_reads_the_series_once(spark, no_broadcast):
+    days = [(1, 1, dt.date(2024, 1, n), y) for n, y in enumerate([None, 1.0, 2.0, 9.0, 10.0], 1)]
+    filled = fill.fill_median(spark.createDataFrame([*days, (2, 1, dt.date(2024, 1, 1), None)],
+                                                    "store_id long, product_id long, ds date, y double"))
+    assert _shuffles(filled) == ["store_id, product_id"]
+    assert [r["y"] for r in filled.orderBy("store_id", "ds").collect()] == [5.5, 1.0, 2.0, 9.0, 10.0, None]
+
+
 def test_dates_are_strict_without_a_formatted_parse(spark):
     texts = {"2024-2-9": dt.date(2024, 2, 9), "2024-02-29": dt.date(2024, 2, 29), "2023-02-29": None, "2024-13-01": None,
              "2024-01-05\n": None, " 2024-01-05": None, "0000-01-01": None, "24-01-05": None, "2024-01": None, "": None}
