@@ -64,6 +64,14 @@ def test_upload_table_is_cleaned_within_files_then_series(spark, upload_dir):
         ("None", 1, 8.0), ("a.csv", 1, 5.0), ("a.csv", 3, 7.0), ("b.csv", 1, 7.0)]
 
 
+def test_latest_daily_rows_are_found_by_series(spark):
+    rows = spark.createDataFrame([(1, 1, dt.date(2024, 1, 1), float(n), f"{n}.csv", 1, dt.datetime(2024, 2, n)) for n in (1, 3, 2)],
+                                 DAILY_SCHEMA)
+    latest = reduce_latest(rows)
+    assert _shuffles(latest) == ["store_id, product_id"]
+    assert [r["y"] for r in latest.collect()] == [3.0]
+
+
 def test_median_fill_reads_the_series_once(spark, no_broadcast):
     days = [(1, 1, dt.date(2024, 1, n), y) for n, y in enumerate([None, 1.0, 2.0, 9.0, 10.0], 1)]
     filled = fill.fill_median(spark.createDataFrame([*days, (2, 1, dt.date(2024, 1, 1), None)],
