@@ -120,6 +120,22 @@ def test_tree_forecasts_of_short_and_empty_series(panel):
     assert found[found["store_id"] == 8]["yhat"].mean() < 20 < 1_000 < found[found["store_id"] == 2]["yhat"].mean()
 
 
+def test_tree_forecasts_take_all_steps_at_once_as_the_fitted_model_would(spark, panel):
+    clean = arima.clean_for_arima(panel).where("store_id IN (1, 2, 8)").cache()
+    model = gbt.train_forecaster(clean, **SMALL_TREES)
+    spark.sparkContext.setJobGroup("steps", "all steps of a long forecast")
+    forecasts = gbt.recursive_forecast(model, clean, 40)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("steps")
+    # Each forecast follows from the history and the forecasts before it. A known scale keeps both ways on one footing.
+    found = forecasts.cache()
+    scale = gbt.with_scale(clean).select("store_id", "scale").distinct()
+    whole = clean.select("store_id", "product_id", "ds", "y").union(found.select("store_id", "product_id", "ds", "yhat"))
+    scaled = whole.join(scale, "store_id").withColumn("y", F.col("y") / F.col("scale"))
+    expected = gbt.predict(model, gbt.forecast_features(scaled)).select("store_id", "ds", (F.col("y_pred") * F.col("scale")).alias("expected"))
+    both = found.join(expected, ["store_id", "ds"]).toPandas()
+    assert len(both) == 120 and np.allclose(both["yhat"], both["expected"])
+
+
 def test_features_do_not_see_the_day_itself(panel):
     clean = arima.clean_for_arima(panel).where("store_id = 1")
     last = clean.agg(F.max("ds")).first()[0]
