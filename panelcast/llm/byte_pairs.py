@@ -101,7 +101,8 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = WORD_PATTERN):
         self._ranks, self._pattern = ranks, regex.compile(pattern)
-        self._token = {i: token for token, i in ranks.items()}
+        by_id = {i: token for token, i in ranks.items()}
+        self._tokens = pa.array([by_id.get(i) for i in range(max(by_id, default=-1) + 1)], pa.binary())
         tokens = list(ranks)
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         ends = np.cumsum([len(t) for t in tokens])
@@ -223,7 +224,17 @@ class BytePairs:
         return [np.concatenate(parts) for parts in ids]
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self._token.__getitem__, ids))
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes of every list of ids; none for null."""
+        tokens = self._tokens.take(ids.flatten())
+        if tokens.null_count:
+            raise KeyError("an id is not in the vocabulary")
+        # The tokens' bytes lie in a row, so that only the places where each text begins are left to find.
+        texts = np.append(0, np.cumsum(ids.value_lengths().fill_null(0).to_numpy()))
+        ends = np.frombuffer(tokens.buffers()[1], np.int32)[texts + tokens.offset] if len(tokens) else np.zeros(len(texts), np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(ends.tobytes()), tokens.buffers()[2]])
 
 
 @functools.lru_cache(maxsize=2)
@@ -263,8 +274,6 @@ def decode_documents(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id"
     def decode(batches):
         pairs = load_byte_pairs(ranks_path)
         for batch in batches:
-            decoded = pa.array([pairs.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)],
-                               pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), decoded], [id_col, "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pairs.decode_all(batch.column(1))], [id_col, "ids", "decoded"])
 
     return rows.mapInArrow(decode, T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())]))

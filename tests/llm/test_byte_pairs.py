@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -48,6 +49,16 @@ def test_merging_follows_ranks_and_takes_the_leftmost_of_equal_pairs():
     assert pairs.merge(b"xaabc") == [120, 256, 257]
 
 
+def test_many_lists_of_ids_are_decoded_together():
+    pairs = BytePairs({bytes([b]): b for b in range(256)} | {b"ab": 300})
+    ids = pa.array([[97], [300, 99], None, [], [98, 300]], pa.list_(pa.int32()))
+    assert pairs.decode_all(ids).to_pylist() == [b"a", b"abc", b"", b"", b"bab"]
+    assert pairs.decode_all(ids.slice(1, 2)).to_pylist() == [b"abc", b""]
+    assert pairs.decode_all(ids.slice(2, 2)).to_pylist() == [b"", b""]
+    with pytest.raises(LookupError):
+        pairs.decode([299])
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 5_000])
 def test_perfect_hash_gives_every_key_its_own_slot(size):
     keys = np.unique(np.random.default_rng(size).integers(0, 2**63, size, np.uint64))
